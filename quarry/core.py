@@ -63,3 +63,26 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ordered_positions(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
+    """Number the rows 1, 2, ... in the order of ``order_cols`` without a one-task window.
+
+    The rows are range-partitioned and sorted; each partition's rows are counted, the
+    per-partition counts (one row per partition) give running offsets, and each row's
+    position is its partition offset plus its place inside the partition.  The order
+    columns must identify rows uniquely for positions to be repeatable.
+    """
+    from pyspark.sql import Window
+
+    ordered = df.orderBy(*order_cols).select(
+        "*", F.spark_partition_id().alias("__part"),
+        F.monotonically_increasing_id().alias("__mono"))
+    per_part = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"),
+                                            F.min("__mono").alias("__first"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select("__part", "__first",
+                              F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
+    numbered = ordered.join(F.broadcast(offsets), "__part")
+    position = F.col("__offset") + F.col("__mono") - F.col("__first") + 1
+    return numbered.select(position.alias(name), *df.columns)
