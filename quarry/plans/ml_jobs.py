@@ -26,7 +26,9 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _records(spark, data_dir).where(F.col("split") == "train")
+    """Rows of the training split that carry a 0/1 label."""
+    return _records(spark, data_dir).where((F.col("split") == "train")
+                                           & F.col("label").isin(0.0, 1.0))
 
 
 def _kmeans(spark: SparkSession, data_dir: str):

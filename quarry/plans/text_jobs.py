@@ -141,3 +141,17 @@ def run_top_titles(spark: SparkSession, data_dir: str, output_dir: str,
     top = ops.top_titles(counts, n)
     write_key_values(top.coalesce(1), f"{output_dir.rstrip('/')}/top", "word", "count")
     return top
+
+
+# ------------------------------------------------------------------ stream lines in batch
+
+
+def tokenize_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every stream line with file, line and position; case kept."""
+    return ops.tokenize_sentences(read_table(spark, data_dir, "stream_lines"))
+
+
+def normalize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased stream words without the stream stop list, with their positions."""
+    stop = side_files.read_lookup(_landing(spark, data_dir), side_files.STREAM_STOPWORDS_PATH)
+    return ops.normalize_words(tokenize_sentences(spark, data_dir), stop)
