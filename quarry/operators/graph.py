@@ -8,10 +8,10 @@ a ``min`` aggregate (partially aggregated before its shuffle) plus an equi-join,
 hub vertices are split by adaptive skew-join handling.
 
 Shortest paths run a breadth-first frontier loop.  The edge table is hash-partitioned
-by source once and checkpointed with that partitioning, so each round shuffles only
-the frontier.
+by source once and checkpointed with that partitioning; small frontiers are broadcast,
+so the edges never move.
 
-Every round's result is checkpointed to the session's reliable checkpoint folder, which
+Every round's result is stored under the session's reliable checkpoint folder, which
 cuts the lineage and lets a lost executor be recovered from stored state.
 """
 
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.core import checkpoint_dir
+from quarry.core import checkpoint_dir, scratch_path
 
 UNREACHABLE = 2147483647
 
@@ -101,10 +101,18 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1) -> DataFrame:
-    """``(id, distance)``: directed hop count from ``source``; 2147483647 if unreachable."""
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1,
+                   consolidate_every: int = 16, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``(id, distance)``: directed hop count from ``source``; 2147483647 if unreachable.
+
+    One breadth-first level per round.  The edge table is hash-partitioned by source and
+    checkpointed once; a frontier small enough to broadcast is joined to it without
+    moving the edges.  Each new level is written as a small table under the checkpoint
+    folder and read back, which keeps every round's plan flat and its result durable;
+    every ``consolidate_every`` rounds the visited levels are merged into one table.
+    """
     spark = edges.sparkSession
-    checkpoint_dir(spark)
+    run = scratch_path(spark, "bfs")
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = (vertices.select("id")
            .unionByName(edges.select(F.col("src").alias("id")))
@@ -113,17 +121,37 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1) -> Da
     out_edges = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
                  .repartition(n_parts, "src").checkpoint())
 
-    frontier = ids.where(F.col("id") == F.lit(source)).select("id", F.lit(0).alias("distance"))
-    frontier = frontier.checkpoint()
-    visited = frontier
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    frontier = store(ids.where(F.col("id") == F.lit(source))
+                     .select("id", F.lit(0).alias("distance")), "level=0")
+    levels = [frontier]
+    size = frontier.count()
     distance = 0
-    while not frontier.isEmpty():
+    while size > 0:
         distance += 1
-        reached = (out_edges.join(frontier.select(F.col("id").alias("src")), "src")
-                   .select(F.col("dst").alias("id")).distinct())
-        frontier = (reached.join(visited.select("id"), "id", "left_anti")
-                    .select("id", F.lit(distance).alias("distance")).checkpoint())
-        visited = visited.unionByName(frontier).checkpoint()
+        probe = frontier.select(F.col("id").alias("src"))
+        if size <= broadcast_rows:
+            probe = F.broadcast(probe)
+        visited = levels[0]
+        for level in levels[1:]:
+            visited = visited.unionByName(level)
+        reached = (out_edges.join(probe, "src").select(F.col("dst").alias("id")).distinct()
+                   .join(visited.select("id"), "id", "left_anti"))
+        frontier = store(reached.select("id", F.lit(distance).alias("distance")),
+                         f"level={distance}")
+        size = frontier.count()
+        levels.append(frontier)
+        if len(levels) > consolidate_every:
+            merged = levels[0]
+            for level in levels[1:]:
+                merged = merged.unionByName(level)
+            levels = [store(merged, f"visited={distance}")]
+    visited = levels[0]
+    for level in levels[1:]:
+        visited = visited.unionByName(level)
     return (ids.join(visited, "id", "left")
             .select("id", F.coalesce(F.col("distance").cast("bigint"),
                                      F.lit(UNREACHABLE).cast("bigint")).alias("distance")))
