@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.core import read_table
-from quarry.llm import chunked_bpe, content_sort, packing, secret_scan
-from quarry.llm.shared import stored, tokenizer_text
+from quarry.llm import (chunked_bpe, content_sort, language_id, packing, secret_scan,
+                        toxicity)
+from quarry.llm.shared import held_out, stored, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
+TOXIC_FROM = 0.7
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,26 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return content_sort.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from two thirds of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language_id.fit_languages(docs.where(~held_out()))
+    scored = language_id.predict_languages(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out().alias("held_out"), "lang_pred",
+                         F.col("lang_score").alias("score"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the labels."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull())
+    known = stored(docs.join(labels.select("doc_id", "toxic"), "doc_id"), "labelled-texts")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(known))
+    return scored.select("doc_id", held_out().alias("held_out"),
+                         F.col("toxic_score").alias("score"),
+                         (F.col("toxic_score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of the secrets in every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
