@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.shared import stored
+from quarry.core import stored
 
 #: At most this many texts are treated as frequent, which bounds the broadcast of their groups.
 MAX_FREQUENT = 20_000

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.core import read_table
-from quarry.llm import (chunked_bpe, content_sort, language_id, packing, secret_scan,
-                        toxicity)
-from quarry.llm.shared import held_out, stored, tokenizer_text
+from quarry.core import read_table, stored
+from quarry.llm import (chunked_bpe, content_sort, language_id, packing, parity_join,
+                        secret_scan, toxicity)
+from quarry.llm.shared import held_out, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -59,6 +59,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         listed(F.col("secret_spans")).alias("spans"), count("entropy"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near copies: 85 % of all four-word shingles in common."""
+    return parity_join.similar_documents(read_table(spark, data_dir, "documents"), 4, 85)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
     pieces = packing.token_pieces(

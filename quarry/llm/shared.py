@@ -1,28 +1,12 @@
-"""Helpers of the text operators: intermediate tables, hold-out split, tokenizer files."""
+"""Helpers of the text operators: hold-out split and tokenizer files."""
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.core import scratch_path
-
-#: White space between words: blank and the control characters 09 to 0D.
-BLANKS = r"[\x20\x09-\x0D]"
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` under the shared checkpoint folder and read it back.
-
-    This fixes the rows (later steps never recompute them differently) and cuts the
-    lineage: a lost executor costs only the tasks that it was running.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
 
 def held_out(id_col: str = "doc_id") -> Column:
     """True for the third of the rows that no model may learn from."""
