@@ -1,33 +1,18 @@
-"""Helpers shared by every module: table access, checked broadcasts, checkpoints."""
+"""Helpers shared by every module: table access, stored intermediate results."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest side table (rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only once its row count is known to be small.
-
-    The count is a cheap action on a side table.  Above the limit the frame is
-    returned unmarked and the join falls back to a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder.
 
@@ -41,7 +26,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if sc.master != "local" and not sc.master.startswith("local["):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder on shared storage before running "
                 "iterative or streaming jobs")
@@ -56,33 +41,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can open a local path."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    This fixes the rows (later steps never recompute them differently) and cuts the
+    lineage: a lost executor costs only the tasks that it was running.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ordered_positions(df: DataFrame, order_cols: list[str], name: str = "position") -> DataFrame:
     """Number the rows 1, 2, ... in the order of ``order_cols`` without a one-task window.
 
-    The rows are range-partitioned and sorted; each partition's rows are counted, the
-    per-partition counts (one row per partition) give running offsets, and each row's
-    position is its partition offset plus its place inside the partition.  The order
-    columns must identify rows uniquely for positions to be repeatable.
+    The rows are range-partitioned and sorted, and stored once with their partition
+    and their place in it.  One count per partition then gives the running offsets.  The
+    order columns must identify rows uniquely for positions to be repeatable.
     """
-    from pyspark.sql import Window
-
-    ordered = df.orderBy(*order_cols).select(
+    ordered = stored(df.orderBy(*order_cols).select(
         "*", F.spark_partition_id().alias("__part"),
-        F.monotonically_increasing_id().alias("__mono"))
+        F.monotonically_increasing_id().alias("__mono")), "ordered")
     per_part = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"),
                                             F.min("__mono").alias("__first"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("__part", "__first",
                               F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    numbered = ordered.join(F.broadcast(offsets), "__part")
     position = F.col("__offset") + F.col("__mono") - F.col("__first") + 1
-    return numbered.select(position.alias(name), *df.columns)
+    return ordered.join(offsets, "__part").select(position.alias(name), *df.columns)

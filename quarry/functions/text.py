@@ -16,9 +16,9 @@ WHITESPACE_TOKEN = "[^ \\t\\n\\r\\f]+"
 # The 19 single-character field separators: space, tab and ,;.?!-:@[](){}_*/
 FIELD_SEPARATORS = " \t,;.?!-:@[](){}_*/"
 
-# Sentence separators: whitespace, decimal digits and every ASCII punctuation mark
-# except the hyphen and the vertical bar (Java regex class, written out).
-SENTENCE_SEPARATOR_CLASS = "[ \\t\\n\\x0B\\f\\r0-9!\"#$%&'()*+,./:;<=>?@\\[\\\\\\]^_`{}~]"
+# Sentence separators: white space, decimal digits and every ASCII punctuation mark
+# except the hyphen and the vertical bar.
+SENTENCE_SEPARATORS = " \t\n\x0B\f\r0123456789!\"#$%&'()*+,./:;<=>?@[\\]^_`{}~"
 
 # Code points trimmed from both ends of a delimited token: U+0000 through U+0020.
 TRIM_CHARS = "".join(chr(c) for c in range(0x21))
@@ -30,16 +30,17 @@ def char_class(chars: str, negate: bool = False) -> str:
     return f"[{'^' if negate else ''}{body}]"
 
 
-def java_split(col: Column, separator_regex: str) -> Column:
+def java_split(col: Column, separators: str, runs: bool = False) -> Column:
     """Split like ``String.split`` in Java: trailing empty tokens are dropped.
 
-    An empty string gives one empty token; a string made only of separators gives
-    none; leading and inner empty tokens are kept.
+    Splits at each character of ``separators``, or at ``runs`` of them.  An empty string gives
+    one empty token; a string made only of separators gives none; leading and inner empty
+    tokens are kept.
     """
-    stripped = F.regexp_replace(col, f"(?:{separator_regex})+\\z", "")
+    stripped = F.rtrim(col, F.lit(separators))
     return (F.when(col == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
-            .otherwise(F.split(stripped, separator_regex, -1)))
+            .otherwise(F.split(stripped, char_class(separators) + "+" * runs, -1)))
 
 
 def whitespace_tokens(col: Column) -> Column:
@@ -64,9 +65,9 @@ def delimited_tokens(col: Column, delimiters: str) -> Column:
 
 def field_tokens(col: Column, separators: str = FIELD_SEPARATORS) -> Column:
     """Split at every single separator, keep leading and inner empty tokens, lower-case."""
-    return F.transform(java_split(col, char_class(separators)), F.lower)
+    return F.transform(java_split(col, separators), F.lower)
 
 
 def sentence_tokens(col: Column) -> Column:
     """Split on runs of whitespace, digits and punctuation except '-' and '|'; case kept."""
-    return java_split(col, SENTENCE_SEPARATOR_CLASS + "+")
+    return java_split(col, SENTENCE_SEPARATORS, runs=True)

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.core import bounded_broadcast
 
 PUBLIC_GROUP = "public"
 
@@ -133,7 +132,6 @@ def decide(requests: DataFrame, grants: DataFrame, memberships: DataFrame) -> Da
     active = _grant_matchers(grants.where(F.col("enabled"))).select(
         "policy_name", "service", "resource", "principal_type", "principal",
         F.lower("permission").alias("perm"), "recursive", "g_like", "g_parts")
-    active = bounded_broadcast(active)
     keys = ((expanded["__s"] == active["service"]) & (expanded["__pt"] == active["principal_type"])
             & (expanded["__p"] == active["principal"]) & (expanded["__perm"] == active["perm"]))
     matched = (expanded.join(active, keys & resource_condition(F.col("service")))
@@ -149,7 +147,6 @@ def audited_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
     probe = reqs.select(*keep, F.col("service").alias("__s"), F.col("resource").alias("__r"))
     covering = _grant_matchers(grants.where(F.col("enabled") & F.col("audited"))).select(
         "service", "resource", "recursive", "g_like", "g_parts").distinct()
-    covering = bounded_broadcast(covering)
     cond = (probe["__s"] == covering["service"]) & resource_condition(F.col("service"))
     covered = probe.join(covering, cond, "left_semi")
     return covered.select(*keep, F.col("__s").alias("service"), F.col("__r").alias("resource"))

@@ -20,15 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.core import checkpoint_dir, scratch_path
+from quarry.core import scratch_path, stored
 
 UNREACHABLE = 2147483647
 
-# Safety net only: the star rounds converge in O(log^2 n) rounds, so reaching this
-# means a bug, and the job fails instead of returning a partial answer.
-MAX_STAR_ROUNDS = 200
-
-
 def adjacency_edges(adjacency: DataFrame, id_col: str = "vertex_id",
                     neighbors_col: str = "neighbors") -> DataFrame:
     """``(src, dst)`` for every neighbour entry of an adjacency list."""
@@ -48,30 +43,38 @@ def _canonical(edges: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
+def _smallest(e: DataFrame) -> DataFrame:
+    """``(u, m)``: the smallest neighbour of each ``u``.
+
+    The result is stored, which lets the join that follows split the rows of a hub: adaptive
+    execution leaves a side alone that comes straight from an aggregate.
+    """
+    return stored(e.groupBy("u").agg(F.min("v").alias("m")), "smallest")
+
+
 def _large_star(e: DataFrame) -> DataFrame:
     """Connect every larger neighbour of a vertex to the smallest id of its neighbourhood."""
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
-    return (larger.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .distinct())
+    return (larger.join(_smallest(both), "u")
+            .select(F.col("v").alias("u"), F.least("m", "u").alias("v")).distinct())
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Connect a vertex and all its smaller neighbours to the smallest of them."""
-    m = e.groupBy("u").agg(F.min("v").alias("m"))
+    m = _smallest(e)
     moved = (e.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
              .where(F.col("u") != F.col("v")))
     return moved.unionByName(m.select("u", F.col("m").alias("v"))).distinct()
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every vertex has at most one smaller neighbour and it is a root."""
-    multi = e.groupBy("u").count().where(F.col("count") > 1).limit(1).count()
-    if multi:
-        return False
-    inner = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
-    return inner.limit(1).count() == 0
+    """True when every vertex has at most one smaller neighbour and that one has none."""
+    ends = e.select(F.col("u").alias("id"), F.lit(1).alias("below")).unionByName(
+        e.select(F.col("v").alias("id"), F.lit(0).alias("below")))
+    return (ends.groupBy("id").agg(F.sum("below").alias("below"), F.min("below").alias("top"))
+            .where((F.col("below") > 1) | ((F.col("below") == 1) & (F.col("top") == 0)))
+            .isEmpty())
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
@@ -80,18 +83,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     Edges are used in both directions.  ``vertices`` needs an ``id`` column; vertices
     named only by edges are included as well.
     """
-    checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges).checkpoint()
-    for _ in range(MAX_STAR_ROUNDS):
-        e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    e = first = stored(_canonical(edges), "edges")
+    while not _is_star_forest(e):
+        e = stored(_small_star(stored(_large_star(e), "large-star")), "small-star")
     leaves = e.select(F.col("u").alias("id"), F.col("v").alias("component"))
-    ids = (vertices.select("id")
-           .unionByName(edges.select(F.col("src").alias("id")))
-           .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
+    ids = (vertices.select("id").unionByName(first.select(F.col("u").alias("id")))
+           .unionByName(first.select(F.col("v").alias("id")))
+           .unionByName(edges.where("src = dst").select(F.col("src").alias("id"))).distinct())
     return (ids.join(leaves, "id", "left")
             .select("id", F.coalesce("component", "id").alias("component")))
 

@@ -10,12 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.core import bounded_broadcast
 
-# A valid link line: optional blanks, decimal id, ':', optional blanks, decimal ids
-# separated by runs of spaces or tabs, optional blanks.
-_BLANK = "[ \\t\\n\\x0B\\f\\r]"
-LINK_LINE = f"^{_BLANK}*([0-9]+):[ \\t]*([0-9]+(?:[ \\t]+[0-9]+)*)?{_BLANK}*\\z"
+# White space that may surround a link line; blanks and tabs alone separate its ids.
+_BLANKS = " \t\n\x0B\f\r"
+_NOT_A_NUMBER = "[^0-9]"
 
 
 def parse_link_lines(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -25,15 +23,17 @@ def parse_link_lines(lines: DataFrame, col: str = "value") -> DataFrame:
     beyond 64 bits) or 'valid'.  Targets keep their order, repeats and self-links.
     """
     v = F.col(col)
-    src_txt = F.regexp_extract(v, LINK_LINE, 1)
-    dst_txt = F.regexp_extract(v, LINK_LINE, 2)
-    targets = F.when(dst_txt == "", F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.split(dst_txt, "[ \\t]+"), lambda t: t.try_cast("bigint")))
+    text = F.btrim(v, F.lit(_BLANKS))
+    colon = F.instr(text, ":")
+    source = F.substring_index(text, ":", 1)
+    listed = F.ltrim(F.substr(text, colon + 1), F.lit(" \t"))
+    targets = F.when(listed == "", F.array().cast("array<bigint>")).otherwise(
+        F.transform(F.split(listed, "[ \\t]+"), lambda t: t.try_cast("bigint")))
+    numbers = ((colon > 1) & ~source.rlike(_NOT_A_NUMBER) & ~listed.rlike("[^0-9 \\t]"))
     parsed = lines.select(
         "line_no", v.alias("value"),
-        F.when(v.rlike(f"^{_BLANK}*\\z"), F.lit("blank"))
-         .when(v.rlike(LINK_LINE), F.lit("ok")).otherwise(F.lit("invalid")).alias("shape"),
-        src_txt.try_cast("bigint").alias("id"), targets.alias("targets"))
+        F.when(text == "", "blank").when(numbers, "ok").otherwise("invalid").alias("shape"),
+        source.try_cast("bigint").alias("id"), targets.alias("targets"))
     bad_number = F.col("id").isNull() | F.exists("targets", lambda t: t.isNull())
     status = (F.when(F.col("shape") != "ok", F.col("shape"))
               .when(bad_number, F.lit("invalid")).otherwise(F.lit("valid")))
@@ -82,7 +82,7 @@ def top_popular_links(degrees: DataFrame, n: int = 10) -> DataFrame:
 
 def league_members(degrees: DataFrame, league: DataFrame) -> DataFrame:
     """In-degree of the league ids that are pages (semi join on a checked-size list)."""
-    ids = bounded_broadcast(league.select("id").distinct())
+    ids = league.select("id").distinct()
     return degrees.join(ids, "id", "left_semi").select("id", "in_degree")
 
 

@@ -8,12 +8,16 @@ by it before ``fit``, and every estimator parameter is passed explicitly (the
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.core import stored
+
 VECTOR = "__features_vec"
 
 
@@ -29,11 +33,25 @@ def _ordered(df: DataFrame, order_by: str | None) -> DataFrame:
 
 
 def kmeans_fit(df: DataFrame, k: int = 4, max_iter: int = 100, seed: int = 0,
-               order_by: str | None = None, features: str = "features"):
-    """One k-means run from ``k`` random rows, unscaled Euclidean features."""
-    km = KMeans(k=k, maxIter=max_iter, seed=seed, initMode="random", featuresCol=VECTOR,
-                predictionCol="cluster", distanceMeasure="euclidean")
-    return km.fit(_with_vector(_ordered(df, order_by), features))
+               features: str = "features"):
+    """K-means from ``k`` random vectors, unscaled Euclidean features.
+
+    Equal vectors are fitted once, weighted by their number, so the start vectors differ and
+    ``min(k, distinct vectors)`` clusters result.  If a cluster loses all its vectors on the
+    way, the fit starts again from the next seed.
+    """
+    distinct = (df.groupBy(F.col(features)).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+                .orderBy(features))
+    vectors = stored(_with_vector(distinct, features).select(VECTOR, "weight"), "vectors")
+    k = min(k, vectors.count())
+    if k < 2:  # the solver needs two clusters; one vector is its own centre twice
+        k = 2
+    for start in itertools.count(seed):
+        km = KMeans(k=k, maxIter=max_iter, seed=start, initMode="random", featuresCol=VECTOR,
+                    predictionCol="cluster", distanceMeasure="euclidean", weightCol="weight")
+        model = km.fit(vectors)
+        if all(model.summary.clusterSizes) or vectors.count() < 2:
+            return model
 
 
 def kmeans_assign(model, df: DataFrame, features: str = "features") -> DataFrame:
@@ -65,11 +83,11 @@ def cluster_members(assigned: DataFrame, name: str = "name") -> DataFrame:
 
 
 def naive_bayes_fit(df: DataFrame, smoothing: float = 1.0, label: str = "label",
-                    order_by: str | None = None, features: str = "features"):
-    """Multinomial naive Bayes with additive smoothing."""
+                    features: str = "features"):
+    """Multinomial naive Bayes with additive smoothing; it only adds up, in any order."""
     nb = NaiveBayes(smoothing=smoothing, modelType="multinomial", featuresCol=VECTOR,
                     labelCol=label, predictionCol="prediction")
-    return nb.fit(_with_vector(_ordered(df, order_by), features))
+    return nb.fit(_with_vector(df, features))
 
 
 def naive_bayes_parameters(model, spark) -> DataFrame:
@@ -121,7 +139,3 @@ def format_prediction_lines(scored: DataFrame, features: str = "features") -> Da
     return scored.select(F.format_string("(%s,[%s])", F.col("prediction").cast("string"),
                                          feats).alias("value"))
 
-
-__all__ = ["kmeans_fit", "kmeans_assign", "kmeans_clusters", "cluster_members",
-           "naive_bayes_fit", "naive_bayes_parameters", "predict", "accuracy",
-           "random_forest_fit", "forest_summary", "format_prediction_lines", "vector_to_array"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.core import bounded_broadcast
 from quarry.functions import text as T
 from quarry.operators.text import count_words, remove_stopwords
 
@@ -38,14 +37,12 @@ def sample_population(lines: DataFrame, cap: int = 50_000):
     return lines.select(F.least(F.count(F.lit(1)), F.lit(cap))).scalar()
 
 
-def take_lines(lines: DataFrame, draws: DataFrame, max_draws: int = 5_000_000) -> DataFrame:
+def take_lines(lines: DataFrame, draws: DataFrame) -> DataFrame:
     """Inner join of draws to lines on ``line_no``; a line drawn twice appears twice.
 
-    The draws are bounded by their requested number, so they are broadcast when that
-    number is small and the line table is never shuffled.
+    Few draws are broadcast by their size in bytes, and the line table stays in place.
     """
-    d = bounded_broadcast(draws, max_draws)
-    return d.join(lines.select("line_no", "value"), "line_no").select("draw", "line_no", "value")
+    return draws.join(lines.select("line_no", "value"), "line_no").select("draw", "line_no", "value")
 
 
 def sampled_top_words(spark: SparkSession, lines: DataFrame, stopwords: DataFrame,

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.core import bounded_broadcast
 from quarry.functions import text as T
 
 # ---------------------------------------------------------------- tokenizers
@@ -49,7 +48,7 @@ def tokenize_sentences(df: DataFrame, col: str = "value",
 
 def remove_stopwords(words: DataFrame, stopwords: DataFrame, col: str = "word") -> DataFrame:
     """Drop rows whose ``col`` equals an entry of ``stopwords.item`` exactly (anti join)."""
-    stop = bounded_broadcast(stopwords.select(F.col("item").alias("__stop")).distinct())
+    stop = stopwords.select(F.col("item").alias("__stop")).distinct()
     return words.join(stop, words[col] == stop["__stop"], "left_anti")
 
 

@@ -33,7 +33,7 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kmeans(spark: SparkSession, data_dir: str):
     cars = _cars(spark, data_dir)
-    model = ml.kmeans_fit(cars, K, MAX_ITER, KMEANS_SEED, order_by="spec_id")
+    model = ml.kmeans_fit(cars, K, MAX_ITER, KMEANS_SEED)
     return model, ml.kmeans_assign(model, cars)
 
 
@@ -70,7 +70,7 @@ def run_kmeans_car_clusters(spark: SparkSession, data_dir: str, output_dir: str)
 
 
 def _naive_bayes(spark: SparkSession, data_dir: str):
-    return ml.naive_bayes_fit(_training(spark, data_dir), SMOOTHING, order_by="record_id")
+    return ml.naive_bayes_fit(_training(spark, data_dir), SMOOTHING)
 
 
 def naive_bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:

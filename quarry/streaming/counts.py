@@ -18,7 +18,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.core import bounded_broadcast
 from quarry.functions import text as T
 
 
@@ -29,7 +28,7 @@ def sentence_words(lines: DataFrame, col: str = "value") -> DataFrame:
 
 def normalized_words(words: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Lower-cased words without the entries of a (static, size-checked) stop list."""
-    stop = bounded_broadcast(stopwords.select(F.col("item").alias("__stop")).distinct())
+    stop = stopwords.select(F.col("item").alias("__stop")).distinct()
     lowered = words.select(F.lower("word").alias("word"))
     return lowered.join(stop, lowered["word"] == stop["__stop"], "left_anti")
 

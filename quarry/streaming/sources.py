@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.core import bounded_broadcast, ordered_positions
+from quarry.core import ordered_positions
 
 STREAM_LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()), T.StructField("line_no", T.IntegerType()),
@@ -66,4 +66,4 @@ def sentence_stream(spark: SparkSession, sentences: DataFrame, rows_per_second:
                  .option("rowsPerSecond", rows_per_second).load())
     picks = ticks.select("timestamp", F.col("value").alias("seq"),
                          F.pmod(F.xxhash64(F.col("value"), F.lit(seed)), F.lit(n)).alias("idx"))
-    return picks.join(bounded_broadcast(listed), "idx").select("seq", "timestamp", "value")
+    return picks.join(listed, "idx").select("seq", "timestamp", "value")
