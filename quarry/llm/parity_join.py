@@ -10,10 +10,11 @@ bands of similar size, and the pairs found are verified on whole texts.
 Words without any set bit would agree between unrelated documents.  A few spare words make up
 for them; the rare documents with more empty words than spare ones list their empty words too.
 
-Documents with the same set are handled once.  In a group that shares a word, everything is
-first compared with one pivot; only groups that then still fall apart into several components
-compare further, pivot by pivot, and only across components.  No link between components is
-lost, and large groups of copies cost one comparison per member.
+Documents with the same set are handled once.  Those that share sketch words form families.
+A family is sorted by set size and cut into blocks, and two blocks meet in one task if their
+sizes allow a link, so every pair that could be linked is seen and no task grows with a family.
+There a short bit sketch rules out most pairs, exact set sizes decide the others, and documents
+that are already connected are not compared again.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ from quarry.operators.graph import connected_components
 KEYS_PER_TASK = 1_500_000
 #: Sketch words that a task gathers before it hands them on.
 KEYS_PER_ROW = 3_000_000
+#: Documents of a family that are compared in one block.
+BLOCK_DOCUMENTS = 1500
+SKETCH_BITS = 2048
 HASH_BITS = 52  # the bits above number the document within its block
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 CODES = mix(np.arange(1, 257, dtype=np.uint64) + np.array(
@@ -230,36 +234,73 @@ def _dealt(gathered: list[tuple[np.ndarray, np.ndarray]], tasks: int) -> pa.Reco
         ["task", "keys", "sets"])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(src, dst)`` whose texts reach the similarity."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[int, np.ndarray] = {}
-
-        def sets(ids: pa.Array, texts: pa.Array) -> None:
-            for i, text in zip(ids.to_pylist(), texts):
-                if i not in known:
-                    data = np.frombuffer(text.as_buffer(), np.uint8)
-                    known[i] = shingle_sets(data, np.array([0, len(data)]), words)
-
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                known.clear()
-                for i in (0, 1):
-                    sets(rows.column(i), rows.column(i + 2).cast(pa.large_binary()))
-                keep = []
-                for a, b in zip(rows.column(0).to_pylist(), rows.column(1).to_pylist()):
-                    a, b = known[a], known[b]
-                    both = len(np.intersect1d(a, b, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(a) + len(b) - both))
-                yield pa.RecordBatch.from_arrays([rows.column(0), rows.column(1)],
-                                                 ["src", "dst"]).filter(pa.array(keep, pa.bool_()))
-
-    left = texts.select(F.col("id").alias("src"), F.col("text").alias("src_text"))
-    right = texts.select(F.col("id").alias("dst"), F.col("text").alias("dst_text"))
-    return (pairs.join(left, "src").join(right, "dst")
-            .select("src", "dst", "src_text", "dst_text")
-            .mapInArrow(compare, "src bigint, dst bigint"))
+def _tiles(families: DataFrame, percent: int) -> DataFrame:
+    """``id, component, low, high``: the pairs of blocks in which each document takes part."""
+    place = F.row_number().over(Window.partitionBy("component").orderBy("n_shingles", "id"))
+    placed = stored(families.withColumn(
+        "block", F.floor((place - 1) / BLOCK_DOCUMENTS).cast("int")), "families")
+    blocks = placed.groupBy("component", "block").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    low = blocks.select("component", F.col("block").alias("low"), "most")
+    high = blocks.select("component", F.col("block").alias("high"), "least")
+    tiles = (low.join(high, "component")
+             .where((F.col("low") <= F.col("high"))
+                    & ((F.col("low") == F.col("high"))
+                       | (F.col("least") * percent <= F.col("most") * 100)))
+             .select("component", "low", "high",
+                     F.explode(F.array_distinct(F.array("low", "high"))).alias("block")))
+    return placed.select("id", "component", "block").join(tiles, ["component", "block"])
+
+
+def _bit_sketches(sets: np.ndarray, rows: int) -> np.ndarray:
+    """Parity of the shingles at each of ``SKETCH_BITS`` places, as 64-bit words per row."""
+    place = ((sets >> np.uint64(HASH_BITS)) * np.uint64(SKETCH_BITS)
+             + (mix(sets & np.uint64((1 << HASH_BITS) - 1)) % np.uint64(SKETCH_BITS)))
+    flips = np.bincount(place.astype(np.int64), minlength=rows * SKETCH_BITS) & 1
+    return np.packbits(flips.astype(np.uint8).reshape(rows, SKETCH_BITS), axis=1).view(np.uint64)
+
+
+def _links(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray,
+           percent: int) -> list[tuple[int, int]]:
+    """Links that connect the same documents as all links of similarity ``percent`` do."""
+    sizes, fresh, found = np.array([len(s) for s in sets]), np.ones(len(ids), bool), []
+    for seed in range(len(ids)):
+        reached = [seed] if fresh[seed] else []
+        fresh[seed] = False
+        while reached:
+            a = reached.pop()
+            near = np.flatnonzero(fresh & (sizes * 100 >= sizes[a] * percent)
+                                  & (sizes * percent <= sizes[a] * 100))
+            apart = np.bitwise_count(sketches[near] ^ sketches[a]).sum(axis=1, dtype=np.int64)
+            both = sizes[near] + sizes[a]
+            for b in near[apart * (100 + percent) <= both * (100 - percent)]:
+                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * common >= percent * (sizes[a] + sizes[b] - common):
+                    fresh[b] = False
+                    reached.append(b)
+                    found.append((ids[b], ids[a]))
+    return found
+
+
+def _linked(tiles: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Verified links ``(src, dst)`` within every tile."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        sets, sketches = [], []
+        for chunk in table["text"].chunks:
+            for first, end, data, edges in _blocks(chunk):
+                block = shingle_sets(data, edges, words)
+                sketches.append(_bit_sketches(block, end - first))
+                sizes = np.bincount((block >> np.uint64(HASH_BITS)).astype(np.int64),
+                                    minlength=end - first)
+                hashes = block & np.uint64((1 << HASH_BITS) - 1)
+                sets.extend(np.split(hashes, np.cumsum(sizes)[:-1]))
+        found = _links(table["id"].to_numpy(), sets, np.concatenate(sketches), percent)
+        return pa.table({"src": pa.array([a for a, _ in found], pa.int64()),
+                         "dst": pa.array([b for _, b in found], pa.int64())})
+
+    return (tiles.join(texts, "id").select("component", "low", "high", "id", "text")
+            .groupBy("component", "low", "high").applyInArrow(compare, "src bigint, dst bigint"))
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
@@ -280,44 +321,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
     groups = stored(_shared_words(docs, words, bands, tasks, text_col)
                     .join(owners, "set_id").select("group_id", F.col("owner").alias("id")),
                     "shared-words")
-    candidates = groups.select("id").distinct()
-    texts = stored(docs.select(F.col(id_col).cast("bigint").alias("id"),
-                               F.col(text_col).alias("text")).join(candidates, "id"),
-                   "candidate-texts")
-    found = _components(groups, texts, words, percent)
+    first = groups.groupBy("group_id").agg(F.min("id").alias("dst"))
+    together = groups.join(first, "group_id").select(F.col("id").alias("src"), "dst")
+    families = (connected_components(groups.select("id"), together)
+                .join(described.select("id", "n_shingles"), "id"))
+    tiles = stored(_tiles(families, percent), "tiles")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    links = stored(_linked(tiles, texts, words, percent), "links")
+    found = connected_components(links.select(F.col("src").alias("id")), links)
     return (described.join(owners, "set_id", "left")
             .join(found.withColumnRenamed("id", "owner"), "owner", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component", "owner", "id").alias("component_id")))
-
-
-def _components(groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """``id, component`` of the linked documents among ``groups``."""
-    place = Window.partitionBy("group_id").orderBy("id")
-    ranked = stored(groups.withColumn("place", F.row_number().over(place)), "ranked-groups")
-    labels, links = texts.select("id", F.col("id").alias("component")), None
-    done, upto = 0, 1
-    while True:
-        placed = ranked.join(labels, "id")
-        mixed = (placed.groupBy("group_id")
-                 .agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                      F.count(F.lit(1)).alias("size"))
-                 .where((F.col("low") != F.col("high")) & (F.col("size") > done + 1))
-                 .select("group_id"))
-        open_groups = placed.join(mixed, "group_id")
-        pivots = open_groups.where((F.col("place") > done) & (F.col("place") <= upto)).select(
-            "group_id", F.col("id").alias("dst"), F.col("place").alias("pivot_place"),
-            F.col("component").alias("pivot_component"))
-        pairs = (open_groups.join(pivots, "group_id")
-                 .where((F.col("place") > F.col("pivot_place"))
-                        & (F.col("component") != F.col("pivot_component")))
-                 .select(F.col("id").alias("src"), "dst").distinct())
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            if mixed.isEmpty():
-                return labels
-        else:
-            new = stored(_verified(pairs, texts, words, percent), "links")
-            links = new if links is None else links.unionByName(new)
-            labels = stored(connected_components(texts, links), "labels")
-        done, upto = upto, upto * 32
