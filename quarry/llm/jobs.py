@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.core import read_table, stored
 from quarry.llm import (chunked_bpe, content_sort, language_id, packing, parity_join,
-                        secret_scan, toxicity)
+                        secret_scan, suffix_arrays, toxicity)
 from quarry.llm.shared import held_out, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
@@ -59,6 +59,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         listed(F.col("secret_spans")).alias("spans"), count("entropy"))
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur elsewhere."""
+    found = suffix_arrays.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes",
+                        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies: 85 % of all four-word shingles in common."""
     return parity_join.similar_documents(read_table(spark, data_dir, "documents"), 4, 85)
