@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.core import read_table, stored
-from quarry.llm import (chunked_bpe, content_sort, language_id, packing, parity_join,
-                        secret_scan, suffix_arrays, toxicity)
+from quarry.llm import (chunked_bpe, content_sort, language_id, lattice, line_runs,
+                        packing, parity_join, secret_scan, suffix_arrays,
+                        toxicity)
 from quarry.llm.shared import held_out, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
@@ -15,6 +16,11 @@ END_OF_DOCUMENT = 2
 TOXIC_FROM = 0.7
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.95."""
+    return lattice.similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which one of its exact copies stays."""
     return content_sort.exact_duplicates(read_table(spark, data_dir, "documents"))
@@ -59,6 +65,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         listed(F.col("secret_spans")).alias("spans"), count("entropy"))
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that stays, without the runs of lines that repeat an earlier passage."""
+    return line_runs.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the 200-byte strings that occur elsewhere."""
     found = suffix_arrays.remove_repeats(read_table(spark, data_dir, "documents"))
@@ -75,9 +86,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 1024 tokens."""
-    pieces = packing.token_pieces(
-        read_table(spark, data_dir, "documents"), tokenizer_text("byte_bpe_50k.json"),
-        SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pack_documents(read_table(spark, data_dir, "documents"))
+
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Tokenise ``docs`` and pack the pieces; of the tokens only a checksum is kept."""
+    pieces = packing.token_pieces(docs, tokenizer_text("byte_bpe_50k.json"), SEQUENCE_TOKENS,
+                                  END_OF_DOCUMENT)
     digests = stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(digests, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
