@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.core import stored
+from quarry.llm.shared import possibly_listed
 from quarry.llm.textbytes import mix, utf8_blocks
 from quarry.operators.graph import connected_components
 
@@ -189,7 +190,7 @@ def _shared_words(docs: DataFrame, words: int, bands: Bands, tasks: int,
     def match(table: pa.Table) -> pa.Table:
         keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
         sets = np.frombuffer(b"".join(table["sets"].to_pylist()), np.int64)
-        order = np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         keys, sets = keys[order], sets[order]
         starts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]) != 0)
         sizes = np.diff(starts, append=len(keys))
@@ -327,6 +328,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80,
                 .join(described.select("id", "n_shingles"), "id"))
     tiles = stored(_tiles(families, percent), "tiles")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    texts = possibly_listed(texts, tiles).where("listed").drop("listed")
     links = stored(_linked(tiles, texts, words, percent), "links")
     found = connected_components(links.select(F.col("src").alias("id")), links)
     return (described.join(owners, "set_id", "left")

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.core import stored
+from quarry.llm.shared import possibly_listed
 from quarry.llm.textbytes import mix, utf8_blocks
 
 LENGTH = 200
 ANCHOR = 64
 #: Anchors and bytes that one task compares at a time, on average.
-ANCHORS_PER_TASK = 700_000
-SHARD_BYTES = 1_500_000
+ANCHORS_PER_TASK = 250_000
+SHARD_BYTES = 1_000_000
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 FACTOR = 0x9E3779B97F4A7C15
 RANGES = "id bigint, first int, end int"
@@ -153,7 +154,7 @@ def _refined(rank: np.ndarray, further: np.ndarray, tied: np.ndarray,
     """
     at = tied + shift
     key = np.where(at < len(further), further[np.minimum(at, len(further) - 1)], -1)
-    order = np.lexsort((key, rank[tied]))
+    order = np.argsort(rank[tied] * (len(rank) + 1) + key + 1)
     tied, key = tied[order], key[order]
     old = rank[tied]
     first = np.diff(old, prepend=-1) != 0
@@ -167,13 +168,16 @@ def _refined(rank: np.ndarray, further: np.ndarray, tied: np.ndarray,
     return out, tied[np.repeat(sizes > 1, sizes)]
 
 
-def tied_suffixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ranks of all suffixes by their first ``LENGTH`` bytes, and those that are not alone."""
+def tied_suffixes(data: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranks of suffixes by their first ``LENGTH`` bytes, and those that are not alone.
+
+    Only the suffixes marked in ``whole`` are told apart to the full depth.
+    """
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.zeros(len(data), np.uint64)
     for i in range(8):
         words = (words << np.uint64(8)) | padded[i:i + len(data)]
-    order = np.argsort(words, kind="stable")
+    order = np.argsort(words)
     new = np.diff(words[order], prepend=~words[order[:1]]) != 0
     place = np.maximum.accumulate(np.where(new, np.arange(len(data)), 0))
     rank = np.empty(len(data), np.int64)
@@ -181,10 +185,12 @@ def tied_suffixes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.diff(np.flatnonzero(new), append=len(data))
     tied, depth, ranks = order[np.repeat(sizes > 1, sizes)], 8, {8: rank}
     while depth * 2 <= LENGTH:
+        if depth * 4 > LENGTH:  # no later step looks up ranks of this depth further on
+            tied = tied[whole[tied]]
         rank, tied = _refined(rank, rank, tied, depth)
         depth *= 2
         ranks[depth] = rank
-    for step in sorted(ranks, reverse=True):
+    for step in sorted(ranks, reverse=True)[1:]:
         while depth + step <= LENGTH:
             rank, tied = _refined(rank, ranks[step], tied, depth)
             depth += step
@@ -197,9 +203,8 @@ def repeated_starts(data: np.ndarray, left: np.ndarray, where: np.ndarray) -> np
     ``left`` is how many bytes remain from each position to the end of its stretch, and
     ``where`` identifies a position in the corpus: stretches of one text may overlap.
     """
-    rank, tied = tied_suffixes(data)
-    tied = tied[left[tied] >= LENGTH]
-    tied = tied[np.argsort(rank[tied], kind="stable")]
+    rank, tied = tied_suffixes(data, left >= LENGTH)
+    tied = tied[np.argsort(rank[tied])]
     starts = np.flatnonzero(np.diff(rank[tied], prepend=-1) != 0)
     if not len(starts):
         return starts
@@ -243,6 +248,7 @@ def _compared(stretches: DataFrame, texts: DataFrame) -> DataFrame:
         return pa.table({"id": ids[piece[new]], "first": place[found[new]].astype(np.int32),
                          "end": (place[found[last]] + LENGTH).astype(np.int32)})
 
+    texts = possibly_listed(texts, stretches).where("listed")
     return (texts.join(wanted, "id").select("id", F.col("text").cast("binary"), "wanted")
             .mapInArrow(cut, "id bigint, first int, anchor bigint, piece binary")
             .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
@@ -262,9 +268,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     tasks = max(1, math.ceil(size * 2 / (LENGTH - ANCHOR + 2) / ANCHORS_PER_TASK))
     shared = stored(_shared_anchors(texts, tasks), "shared-anchors")
-    ranges = (shared.where("anchor is null").where(F.col("end") - F.col("first") >= LENGTH)
+    ranges = stored(shared.where("anchor is null").where(F.col("end") - F.col("first") >= LENGTH)
               .select("id", "first", "end")
-              .unionByName(_compared(shared.where("anchor is not null"), texts)))
+              .unionByName(_compared(shared.where("anchor is not null"), texts)), "ranges")
     covered = ranges.groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("first", "end"))).alias("ranges"))
 
@@ -288,7 +294,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                                      ("end", pa.int32())]))),
                  pa.array(kept, pa.binary())], ["id", "n_bytes", "spans", "kept"])
 
-    return (texts.join(covered, "id", "left").select("id", F.col("text").cast("binary"), "ranges")
-            .mapInArrow(keep, "id bigint, n_bytes bigint, "
-                              "spans array<struct<start:int,end:int>>, kept binary")
-            .withColumnRenamed("id", id_col))
+    text, spans = F.col("text").cast("binary"), "array<struct<start:int,end:int>>"
+    sorted_out = possibly_listed(texts, ranges)
+    whole = sorted_out.where("not listed").select(
+        "id", F.octet_length("text").cast("bigint").alias("n_bytes"),
+        F.array().cast(spans).alias("spans"), text.alias("kept"))
+    cut = (sorted_out.where("listed").join(covered, "id", "left").select("id", text, "ranges")
+           .mapInArrow(keep, f"id bigint, n_bytes bigint, spans {spans}, kept binary"))
+    return whole.unionByName(cut).withColumnRenamed("id", id_col)
