@@ -13,7 +13,7 @@ above the limit the equi-join shuffles both sides by the same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -159,3 +159,24 @@ def access_summary(requests: DataFrame, decisions: DataFrame) -> DataFrame:
     return joined.groupBy("user_name", "service").agg(
         F.count_if(F.col("allowed")).alias("allowed"),
         F.count_if(~F.col("allowed")).alias("denied"))
+
+
+def denied_hotspots(requests: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Resources with denied requests, ranked within their service and permission.
+
+    Repeated requests count once.  The rank comes from the distinct numbers of denials, a much
+    shorter list than the resources.
+    """
+    per = ["service", "permission"]
+    once = requests.dropDuplicates(["request_id"]).select(
+        "request_id", "service", F.lower("permission").alias("permission"), "resource")
+    counts = (once.join(decisions.select("request_id", "allowed"), "request_id")
+              .groupBy(*per, "resource")
+              .agg(F.count_if(~F.col("allowed")).alias("denied"),
+                   F.count(F.lit(1)).alias("requests")).where("denied > 0"))
+    more = Window.partitionBy(*per).orderBy(F.desc("denied")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = counts.groupBy(*per, "denied").agg(F.count(F.lit(1)).alias("n")).select(
+        *per, "denied", (F.coalesce(F.sum("n").over(more), F.lit(0)) + 1).alias("hotspot_rank"))
+    return counts.join(ranks, [*per, "denied"]).select(
+        *per, "resource", "denied", "requests", "hotspot_rank")

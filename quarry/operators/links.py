@@ -52,6 +52,26 @@ def quarantined_link_lines(lines: DataFrame, col: str = "value") -> DataFrame:
             .select("line_no", "value"))
 
 
+def line_quality(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``status, lines``: how many link lines are valid, blank, or malformed in which way.
+
+    The first reason that applies counts.  All five statuses are listed, with 0 where none.
+    """
+    parsed = parse_link_lines(lines, col)
+    text = F.btrim("value", F.lit(_BLANKS))
+    source = F.substring_index(text, ":", 1)
+    bad_source = source.rlike(_NOT_A_NUMBER) | source.try_cast("bigint").isNull()
+    status = (F.when(F.col("status") != "invalid", F.col("status"))
+              .when(F.instr(text, ":") == 0, "no_colon").when(bad_source, "bad_source")
+              .otherwise("bad_target"))
+    names = ["valid", "blank", "no_colon", "bad_source", "bad_target"]
+    counts = parsed.select(status.alias("status")).agg(
+        *[F.count_if(F.col("status") == n).alias(n) for n in names])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(n).alias("status"), F.col(n).alias("lines")) for n in names])).alias("r")
+    ).select("r.status", "r.lines")
+
+
 def link_edges(lists: DataFrame) -> DataFrame:
     """One ``(src, dst)`` row per target occurrence."""
     return lists.select(F.col("id").alias("src"), F.explode("targets").alias("dst"))

@@ -38,19 +38,22 @@ def kmeans_fit(df: DataFrame, k: int = 4, max_iter: int = 100, seed: int = 0,
 
     Equal vectors are fitted once, weighted by their number, so the start vectors differ and
     ``min(k, distinct vectors)`` clusters result.  If a cluster loses all its vectors on the
-    way, the fit starts again from the next seed.
+    way, the fit starts again from the next seed.  The solver needs two vectors: a lone one gets
+    a companion, whose cluster no row is assigned to.
     """
     distinct = (df.groupBy(F.col(features)).agg(F.count(F.lit(1)).cast("double").alias("weight"))
                 .orderBy(features))
+    number = distinct.count()
+    if number == 1:
+        distinct = distinct.unionByName(distinct.withColumn(
+            features, F.transform(features, lambda x: x + 1)))
     vectors = stored(_with_vector(distinct, features).select(VECTOR, "weight"), "vectors")
-    k = min(k, vectors.count())
-    if k < 2:  # the solver needs two clusters; one vector is its own centre twice
-        k = 2
+    k = max(2, min(k, number))
     for start in itertools.count(seed):
         km = KMeans(k=k, maxIter=max_iter, seed=start, initMode="random", featuresCol=VECTOR,
                     predictionCol="cluster", distanceMeasure="euclidean", weightCol="weight")
         model = km.fit(vectors)
-        if all(model.summary.clusterSizes) or vectors.count() < 2:
+        if all(model.summary.clusterSizes):
             return model
 
 

@@ -64,6 +64,11 @@ def access_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.access_summary(_requests(spark, data_dir), _all_decisions(spark, data_dir))
 
 
+def access_denied_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resources with the most denied requests per service and permission."""
+    return access.denied_hotspots(_requests(spark, data_dir), _all_decisions(spark, data_dir))
+
+
 def run_access_audit(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write the audit rows partitioned by service."""
     access_audit(spark, data_dir).write.mode("overwrite").partitionBy("service").parquet(

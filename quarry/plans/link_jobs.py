@@ -36,6 +36,18 @@ def quarantined_link_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.quarantined_link_lines(read_table(spark, data_dir, "link_lines"))
 
 
+def link_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of valid, blank and malformed link lines per reason."""
+    return ops.line_quality(read_table(spark, data_dir, "link_lines"))
+
+
+def run_link_quarantine_counts(spark: SparkSession, data_dir: str, output_dir: str,
+                               load: str) -> None:
+    """Keep the counts of one load in its own folder, so that loads can be compared."""
+    link_quarantine_counts(spark, data_dir).write.mode("overwrite").parquet(
+        f"{output_dir.rstrip('/')}/load={load}")
+
+
 def link_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``(src, dst)`` row per link occurrence."""
     return ops.link_edges(_lists(spark, data_dir))

@@ -6,7 +6,9 @@ import datetime as dt
 import json
 
 from quarry.operators import access
+from quarry.plans import access_jobs
 from quarry.sources.policies import parse_policies
+from tests.conftest import data_root
 
 # Made-up policy documents for the test.
 POLICIES = [
@@ -83,3 +85,13 @@ def test_audit_and_summary(spark):
                for r in access.access_summary(reqs, decisions).collect()}
     assert summary[("u1", "hdfs")] == (3, 1)
     assert summary[(None, "hdfs")] == (0, 1)
+
+
+def test_denied_hotspots_add_up_to_the_summary(spark):
+    data = f"{data_root()}/sf0.01"
+    rows = access_jobs.access_denied_hotspots(spark, data).collect()
+    denied = access_jobs.access_summary(spark, data).agg({"denied": "sum"}).first()[0]
+    assert sum(r.denied for r in rows) == denied and rows
+    for r in rows[:50]:
+        assert r.hotspot_rank == 1 + sum((o.service, o.permission) == (r.service, r.permission)
+                                         and o.denied > r.denied for o in rows)

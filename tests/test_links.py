@@ -57,3 +57,11 @@ def test_league_rank_with_ties(spark):
     ranks = {r.id: r.rank for r in links.popularity_league(links.in_degree(parsed), league)
              .collect()}
     assert ranks == {7: 0, 1: 1, 2: 1, 3: 3}
+
+
+def test_line_quality(spark):
+    lines = ["1: 2 3", "4:", " \t", "no colon", "x1: 2", ": 2", "5: 6 y",
+             "6: 99999999999999999999", "99999999999999999999: 1"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no bigint, value string")
+    assert dict(links.line_quality(df).collect()) == {
+        "valid": 2, "blank": 1, "no_colon": 1, "bad_source": 3, "bad_target": 2}
