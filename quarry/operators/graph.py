@@ -7,9 +7,8 @@ long chains converge quickly.  No neighbour list is ever collected: each star st
 a ``min`` aggregate (partially aggregated before its shuffle) plus an equi-join, and
 hub vertices are split by adaptive skew-join handling.
 
-Shortest paths run a breadth-first frontier loop.  The edge table is hash-partitioned
-by source once and checkpointed with that partitioning; small frontiers are broadcast,
-so the edges never move.
+Shortest paths contract chains of vertices by pointer doubling and relax distances on what
+is left, so the number of rounds does not grow with the length of a chain.
 
 Every round's result is stored under the session's reliable checkpoint folder, which
 cuts the lineage and lets a lost executor be recovered from stored state.
@@ -20,10 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.core import scratch_path, stored
+from quarry.core import stored
 
 UNREACHABLE = 2147483647
 
+
 def adjacency_edges(adjacency: DataFrame, id_col: str = "vertex_id",
                     neighbors_col: str = "neighbors") -> DataFrame:
     """``(src, dst)`` for every neighbour entry of an adjacency list."""
@@ -99,57 +99,67 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
-def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1,
-                   consolidate_every: int = 16, broadcast_rows: int = 1_000_000) -> DataFrame:
+def _segments(edges: DataFrame, inner: DataFrame) -> DataFrame:
+    """``(start, dst, hops)``: each directed edge traced back to where its chain begins.
+
+    An edge that leaves a chain vertex continues the one edge that can lead there from the
+    other side.  Every round joins the edges with the ones they point back to, which doubles
+    the stretch covered, and stops when only closed rings are left, which nothing leads into.
+    """
+    other = F.when(F.col("dst") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    traced = stored(edges.join(inner, edges["src"] == inner["id"], "left").select(
+        "src", "dst", F.when(F.col("id").isNull(), F.col("src")).alias("start"),
+        F.lit(1).cast("bigint").alias("hops"), other.alias("back_src"),
+        F.when(F.col("id").isNotNull(), F.col("src")).alias("back_dst")), "chains")
+    left, before = traced.where("start is null").count(), None
+    while left and left != before:
+        back = traced.select(F.col("src").alias("back_src"), F.col("dst").alias("back_dst"),
+                             F.col("start").alias("s"), F.col("hops").alias("h"),
+                             F.col("back_src").alias("bs"), F.col("back_dst").alias("bd"))
+        further = (traced.where("start is null").join(back, ["back_src", "back_dst"])
+                   .select("src", "dst", F.col("s").alias("start"),
+                           (F.col("hops") + F.col("h")).alias("hops"),
+                           F.col("bs").alias("back_src"), F.col("bd").alias("back_dst")))
+        traced = stored(traced.where("start is not null").unionByName(further), "chains")
+        left, before = traced.where("start is null").count(), left
+    return traced.where("start is not null").select("start", "dst", "hops")
+
+
+def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1) -> DataFrame:
     """``(id, distance)``: directed hop count from ``source``; 2147483647 if unreachable.
 
-    One breadth-first level per round.  The edge table is hash-partitioned by source and
-    checkpointed once; a frontier small enough to broadcast is joined to it without
-    moving the edges.  Each new level is written as a small table under the checkpoint
-    folder and read back, which keeps every round's plan flat and its result durable;
-    every ``consolidate_every`` rounds the visited levels are merged into one table.
+    Vertices with exactly two neighbours form chains.  These are contracted to single steps
+    with a length, the distances of the other vertices are relaxed until none improves, and
+    one last step from there reaches the insides of the chains.
     """
-    spark = edges.sparkSession
-    run = scratch_path(spark, "bfs")
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ids = (vertices.select("id")
-           .unionByName(edges.select(F.col("src").alias("id")))
-           .unionByName(edges.select(F.col("dst").alias("id"))).distinct())
-    ids = ids.checkpoint()
-    out_edges = (edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-                 .repartition(n_parts, "src").checkpoint())
-
-    def store(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{run}/{name}")
-        return spark.read.parquet(f"{run}/{name}")
-
-    frontier = store(ids.where(F.col("id") == F.lit(source))
-                     .select("id", F.lit(0).alias("distance")), "level=0")
-    levels = [frontier]
-    size = frontier.count()
-    distance = 0
-    while size > 0:
-        distance += 1
-        probe = frontier.select(F.col("id").alias("src"))
-        if size <= broadcast_rows:
-            probe = F.broadcast(probe)
-        visited = levels[0]
-        for level in levels[1:]:
-            visited = visited.unionByName(level)
-        reached = (out_edges.join(probe, "src").select(F.col("dst").alias("id")).distinct()
-                   .join(visited.select("id"), "id", "left_anti"))
-        frontier = store(reached.select("id", F.lit(distance).alias("distance")),
-                         f"level={distance}")
-        size = frontier.count()
-        levels.append(frontier)
-        if len(levels) > consolidate_every:
-            merged = levels[0]
-            for level in levels[1:]:
-                merged = merged.unionByName(level)
-            levels = [store(merged, f"visited={distance}")]
-    visited = levels[0]
-    for level in levels[1:]:
-        visited = visited.unionByName(level)
-    return (ids.join(visited, "id", "left")
-            .select("id", F.coalesce(F.col("distance").cast("bigint"),
-                                     F.lit(UNREACHABLE).cast("bigint")).alias("distance")))
+    ids = stored(vertices.select("id").unionByName(edges.select(F.col("src").alias("id")))
+                 .unionByName(edges.select(F.col("dst").alias("id"))).distinct(), "vertices")
+    useful = stored(edges.select("src", "dst").where(
+        (F.col("src") != F.col("dst")) & (F.col("dst") != F.lit(source))).distinct(), "edges")
+    sides = useful.select(F.col("src").alias("id"), F.col("dst").alias("near")).union(
+        useful.select("dst", "src")).distinct()
+    inner = stored(sides.groupBy("id").agg(
+        F.min("near").alias("low"), F.max("near").alias("high"), F.count(F.lit(1)).alias("n"))
+        .where((F.col("n") == 2) & (F.col("id") != F.lit(source))).drop("n"), "chain-vertices")
+    segments = stored(_segments(useful, inner), "segments")
+    roads = stored(segments.join(inner, segments["dst"] == inner["id"], "left_anti")
+                   .groupBy("start", "dst").agg(F.min("hops").alias("hops")), "roads")
+
+    def onwards(reached: DataFrame, steps: DataFrame) -> DataFrame:
+        return (steps.join(reached, steps["start"] == reached["id"])
+                .select(F.col("dst").alias("id"), (F.col("distance") + F.col("hops"))
+                        .alias("distance"), F.lit(None).cast("bigint").alias("known")))
+
+    known = stored(ids.where(F.col("id") == F.lit(source)).select(
+        "id", F.lit(0).cast("bigint").alias("distance"), F.lit(True).alias("improved")), "reached")
+    while not known.where("improved").isEmpty():
+        settled = known.select("id", "distance", F.col("distance").alias("known"))
+        nearest = (settled.unionByName(onwards(known.where("improved"), roads)).groupBy("id")
+                   .agg(F.min("distance").alias("distance"), F.min("known").alias("known")))
+        known = stored(nearest.select("id", "distance", (
+            F.col("known").isNull() | (F.col("distance") < F.col("known"))).alias("improved")),
+            "reached")
+    reached = (known.select("id", "distance").unionByName(onwards(known, segments).drop("known"))
+               .groupBy("id").agg(F.min("distance").alias("distance")))
+    return ids.join(reached, "id", "left").select(
+        "id", F.coalesce("distance", F.lit(UNREACHABLE).cast("bigint")).alias("distance"))

@@ -76,6 +76,21 @@ def test_shortest_paths_match_bfs(spark, seed):
     assert got == bfs(vertices, edges, 1)
 
 
+def test_shortest_paths_through_chains_and_rings(spark):
+    chain = list(range(100, 400))
+    edges = [p for a, b in zip([1, *chain], [*chain, 2]) for p in ((a, b), (b, a))]
+    edges.remove((250, 251))                             # one way only from here on
+    edges += [(2, 3), (3, 2), (1, 3)]                    # a second way in from the far end
+    ring = list(range(500, 510))                         # leads nowhere and is not reached
+    edges += [p for a, b in zip(ring, ring[1:] + ring[:1]) for p in ((a, b), (b, a))]
+    edges += [(600, 601), (601, 1), (1, 600), (600, 600), (1, 600)]
+    vertices = sorted({v for e in edges for v in e})
+    v, e = frames(spark, vertices, edges)
+    for source in (1, 300, 505):
+        got = {r.id: r.distance for r in graph.shortest_paths(v, e, source=source).collect()}
+        assert got == bfs(vertices, edges, source)
+
+
 def test_missing_source_is_unreachable_everywhere(spark):
     v, e = frames(spark, [1, 2, 3], [(1, 2), (2, 3)])
     got = {r.id: r.distance for r in graph.shortest_paths(v, e, source=99).collect()}
