@@ -17,7 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,6 +75,15 @@ def current_cells(cells: DataFrame) -> DataFrame:
             .select(*CELL_KEY, "c.value", "c.version"))
 
 
+def cell_history(cells: DataFrame) -> DataFrame:
+    """Every accepted write with its place among the writes of its cell, oldest version first."""
+    order = Window.partitionBy(*CELL_KEY).orderBy("version", "put_id")
+    return cells.select(
+        *PUT_SCHEMA.fieldNames(), F.row_number().over(order).cast("bigint").alias("write_no"),
+        F.lag("value").over(order).alias("previous_value"),
+        F.lead("put_id").over(order).isNull().alias("is_current"))
+
+
 def get_rows(cells: DataFrame, table: str, row_keys: list[str]) -> DataFrame:
     """Current cells of the given row keys of one table."""
     return (cells.where((F.col("table_name") == table) & F.col("row_key").isin(row_keys))

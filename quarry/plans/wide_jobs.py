@@ -44,6 +44,12 @@ def wide_rejected_puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.rejected_puts(_puts(spark, data_dir), wide.family_table(spark, DECLARED_FAMILIES))
 
 
+def wide_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the current value of every cell came about, write by write."""
+    families = wide.family_table(spark, DECLARED_FAMILIES)
+    return wide.cell_history(wide.accepted_puts(_puts(spark, data_dir), families))
+
+
 def wide_get_rows(spark: SparkSession, data_dir: str, table: str = "powers",
                   row_keys=("row1", "row2", "row10", "row999999999")) -> DataFrame:
     """Current cells of the given rows of one table."""
