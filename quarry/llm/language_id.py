@@ -65,12 +65,12 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     languages = sorted({label for label, _, _ in sample})
     if not languages:
         return LanguageModel([], np.zeros((FEATURES.size, 0)), 1.0)
-    rows = [(languages.index(label), ids, n / max(n.sum(), 1) * idf[ids])
+    rows = [(languages.index(label), ids, n / max(n.sum(), 1))
             for label, ids, n in sample]
     checked, trained = rows[::5], [r for i, r in enumerate(rows) if i % 5] or rows
-    weights = fit_ftrl(trained, FEATURES.size, len(languages), rate=20.0, l1=1e-3, l2=1e-3,
-                       passes=4)
-    logits = np.array([v @ weights[ids] for _, ids, v in checked])
+    weights = fit_ftrl(trained, FEATURES.size, len(languages), scale=idf, rate=20.0, l1=1e-3,
+                       l2=1e-3, passes=4)
+    logits = np.array([(v * idf[ids]) @ weights[ids] for _, ids, v in checked])
     temperature = best_temperature(logits, np.array([t for t, _, _ in checked]))
     return LanguageModel(languages, (weights * idf[:, None]).astype(np.float32), temperature)
 

@@ -92,9 +92,12 @@ def document_counts(docs: DataFrame, features: Features, text_col: str,
 
 
 def training_rows(docs: DataFrame, features: Features, text_col: str, label: Column,
-                  key: Column, per_label: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+                  key: Column, per_label: int,
+                  counted: bool = True) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """``(label, feature numbers, counts)`` of about ``per_label`` documents of each label.
 
+    The counts are empty unless ``counted``.
+
     The documents with the smallest hashes of ``key`` are taken, so the sample is repeatable.
     Its size is bounded whatever the size of ``docs``.
     """
@@ -112,7 +115,7 @@ def training_rows(docs: DataFrame, features: Features, text_col: str, label: Col
             for grams in features.of_each(batch.column(0).to_pylist()):
                 found, n = np.unique(grams, return_counts=True)
                 ids.append(found.astype("<i4").tobytes())
-                counts.append(n.astype("<i4").tobytes())
+                counts.append(n.astype("<i4").tobytes() if counted else b"")
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1), batch.column(2), pa.array(ids, pa.binary()),
                  pa.array(counts, pa.binary())], ["label", "draw", "ids", "counts"])
@@ -125,11 +128,12 @@ def training_rows(docs: DataFrame, features: Features, text_col: str, label: Col
 
 
 def fit_ftrl(rows: list[tuple[int, np.ndarray, np.ndarray]], size: int, classes: int, *,
-             rate: float, l1: float, l2: float, passes: int) -> np.ndarray:
+             scale: np.ndarray, rate: float, l1: float, l2: float, passes: int) -> np.ndarray:
     """Weights (features by classes) of multinomial logistic regression.
 
     Follow-the-regularised-leader with one learning rate per weight; ``l1`` keeps the weights
-    sparse and ``l2`` small.  ``rows`` are ``(class, feature numbers, values)``.
+    sparse and ``l2`` small.  ``rows`` are ``(class, feature numbers, amounts)``; an amount, which
+    may be one number for all features, is multiplied by the ``scale`` of its feature.
     """
     pull, seen = np.zeros((size, classes)), np.zeros((size, classes))
 
@@ -137,7 +141,8 @@ def fit_ftrl(rows: list[tuple[int, np.ndarray, np.ndarray]], size: int, classes:
         return np.where(np.abs(z) > l1, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2), 0)
 
     for _ in range(passes):
-        for target, ids, values in rows:
+        for target, ids, amounts in rows:
+            values = amounts * scale[ids]
             z, n = pull[ids], seen[ids]
             w = weights(z, n)
             p = softmax(values @ w)

@@ -62,11 +62,12 @@ def fit_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         n[own["feature"].to_numpy(int)] = own["n"].to_numpy(float)
         share.append((n + SMOOTHING) / (sizes[label] + 2 * SMOOTHING))
     ratio = np.log(share[1] / share[0])
-    sample = training_rows(known, FEATURES, text_col, F.col(label_col), F.col(id_col), PER_LABEL)
-    bias = FEATURES.size  # one more feature, always present
-    rows = [(int(label), np.append(ids, bias), np.append(ratio[ids], 1.0))
-            for label, ids, _ in sample]
-    weights = fit_ftrl(rows, FEATURES.size + 1, 2, rate=0.1, l1=2.0, l2=1.0, passes=3)
+    sample = training_rows(known, FEATURES, text_col, F.col(label_col), F.col(id_col), PER_LABEL,
+                           counted=False)
+    bias = np.int32(FEATURES.size)  # one more feature, always present
+    rows = [(int(label), np.append(ids, bias), 1.0) for label, ids, _ in sample]
+    weights = fit_ftrl(rows, FEATURES.size + 1, 2, scale=np.append(ratio, 1.0), rate=0.1,
+                       l1=2.0, l2=1.0, passes=3)
     weights = weights[:, 1] - weights[:, 0]
     return ToxicityModel(weights[:-1] * ratio, float(weights[-1]))
 
