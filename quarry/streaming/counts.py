@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.query import StreamingQuery
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from quarry.functions import text as T
 
@@ -58,16 +60,27 @@ def running_count(words: DataFrame) -> DataFrame:
         number_occurrences, "word string, count long", "seen long", "append", "NoTimeout")
 
 
-def run_running_count(words: DataFrame, output_dir: str, checkpoint: str):
-    """Append the per-occurrence totals to a Parquet file sink until input is drained."""
-    query = (running_count(words).writeStream.outputMode("append").format("parquet")
-             .option("path", output_dir).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def _started(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    """Handle the input that is there and stop; with ``every``, go on at that interval.
+
+    The query returned for an interval such as ``"10 seconds"`` is running; the caller stops it.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
-def run_word_totals(words: DataFrame, output_dir: str, checkpoint: str):
+def run_running_count(words: DataFrame, output_dir: str, checkpoint: str,
+                      every: str | None = None) -> StreamingQuery:
+    """Append the per-occurrence totals to a Parquet file sink (``every``: see ``_started``)."""
+    return _started(running_count(words).writeStream.outputMode("append").format("parquet")
+                    .option("path", output_dir).option("checkpointLocation", checkpoint), every)
+
+
+def run_word_totals(words: DataFrame, output_dir: str, checkpoint: str,
+                    every: str | None = None) -> StreamingQuery:
     """Write the changed totals of every micro-batch to ``<output_dir>/batch_id=<id>``.
 
     A replayed batch overwrites its own folder, so the sink is exactly-once.
@@ -75,10 +88,8 @@ def run_word_totals(words: DataFrame, output_dir: str, checkpoint: str):
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
 
-    query = (word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    return _started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
+                    .option("checkpointLocation", checkpoint), every)
 
 
 def final_totals(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -103,7 +114,8 @@ def _ranked(totals: DataFrame, n: int) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("position"), "word", "count")
 
 
-def run_top_words(words: DataFrame, output_dir: str, checkpoint: str, n: int = 10):
+def run_top_words(words: DataFrame, output_dir: str, checkpoint: str, n: int = 10,
+                  every: str | None = None) -> StreamingQuery:
     """Keep the running top-``n`` and its report line current after every micro-batch.
 
     ``<output_dir>/top/batch_id=<id>`` and ``<output_dir>/report/batch_id=<id>`` hold
@@ -113,8 +125,10 @@ def run_top_words(words: DataFrame, output_dir: str, checkpoint: str, n: int = 1
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        changed.write.mode("overwrite").parquet(f"{root}/totals/batch_id={batch_id}")
-        candidates = changed.select("word", "count")
+        totals = f"{root}/totals/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(totals)
+        # read back, because a second use of ``changed`` would run the whole batch again
+        candidates = spark.read.schema(changed.schema).parquet(totals).select("word", "count")
         previous = _previous_top(spark, f"{root}/top", batch_id)
         if previous is not None:
             candidates = candidates.unionByName(previous.select("word", "count"))
@@ -124,10 +138,8 @@ def run_top_words(words: DataFrame, output_dir: str, checkpoint: str, n: int = 1
         stored = spark.read.parquet(f"{root}/top/batch_id={batch_id}")
         report_line(stored).write.mode("overwrite").parquet(f"{root}/report/batch_id={batch_id}")
 
-    query = (word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+    return _started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
+                    .option("checkpointLocation", checkpoint), every)
 
 
 def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
