@@ -93,12 +93,36 @@ def _looks_random(text: Column) -> Column:
     return F.when(bits.isNull() | allowed, False).otherwise(_most_bits(text, WINDOW) >= bits)
 
 
+def _uncovered(m: Column, known: str) -> Column:
+    """The parts of the match ``m`` that no span in ``known`` covers, located like ``m``.
+
+    ``known`` is sorted by start.
+    """
+    end = m["start"] + F.length(m["part"])
+
+    def part(first: Column, stop: Column) -> Column:
+        return F.array(F.struct(first.alias("start"), F.substring(
+            m["part"], first - m["start"] + 1, stop - first).alias("part")))
+
+    def step(a: Column, k: Column) -> Column:
+        return F.struct(F.greatest(a["at"], k["end"]).alias("at"),
+                        F.when(k["start"] > a["at"], F.concat(a["out"], part(a["at"], k["start"])))
+                        .otherwise(a["out"]).alias("out"))
+
+    start = F.struct(m["start"].alias("at"),
+                     F.array().cast("array<struct<start:int,part:string>>").alias("out"))
+    touching = F.filter(known, lambda k: (k["start"] < end) & (k["end"] > m["start"]))
+    return F.aggregate(touching, start, step, lambda a: F.when(
+        a["at"] < end, F.concat(a["out"], part(a["at"], end))).otherwise(a["out"]))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``secret_spans``: array of ``(start, rank, end, kind)``.
 
     Positions count characters, the end is exclusive, and spans are sorted by start, then by
-    kind as listed in ``KINDS`` (``rank``).  A random-looking string that overlaps a known form
-    is not listed again.  Null and empty texts have no spans.
+    kind as listed in ``KINDS`` (``rank``).  Where a known form covers part of an unbroken string,
+    such as the digits before a key, the rest is still searched for random-looking strings.
+    Null and empty texts have no spans.
     """
     text, out = "__text", docs.withColumn("__text", F.coalesce(F.col(text_col), F.lit("")))
     patterns = [*((k, p) for k, p, _, _ in KNOWN), ("entropy", CANDIDATE)]
@@ -116,10 +140,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
         return lambda m: F.length(F.regexp_extract(m["part"], pattern, group)) >= least
 
     known = [spans(kind, long_enough(*form)) for kind, *form in KNOWN]
-    out = out.withColumn("__known", F.concat(*known))
-    free = spans("entropy", lambda m: ~F.exists("__known", lambda k: (
-        (k["start"] < m["start"] + F.length(m["part"])) & (k["end"] > m["start"])))
-        & _looks_random(m["part"]))
+    out = out.withColumn("__known", F.array_sort(F.concat(*known)))
+    out = out.withColumn("__entropy", F.flatten(F.transform(
+        "__entropy", lambda m: _uncovered(m, "__known"))))
+    free = spans("entropy", lambda m: _looks_random(m["part"]))
     return (out.withColumn("secret_spans", F.array_sort(F.concat("__known", free)))
             .drop("__known", text, *[f"__{k}" for k, _ in patterns]))
 
