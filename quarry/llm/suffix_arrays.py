@@ -4,7 +4,8 @@ A string of ``LENGTH`` bytes that occurs twice contains the same anchor both tim
 window with the smallest hash.  Anchors that occur once are done with, which leaves little of a
 corpus.  For the others, the bytes around them are compared.  Occurrences whose surroundings
 are equal are repeated as a whole.  One of each, and all that differ, go to the shard of their
-anchor, so equal strings always meet in one shard.
+anchor, so equal strings always meet in one shard.  Anchors with more text around them than a
+shard should hold are left out there: the strings around them are counted by their hashes.
 
 A shard builds the suffix array of its bytes in the manner of Larsson and Sadakane: suffixes are
 sorted by their first eight bytes, and the groups that are still tied are refined by the ranks
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.core import stored
@@ -212,10 +213,8 @@ def repeated_starts(data: np.ndarray, left: np.ndarray, where: np.ndarray) -> np
     return np.sort(tied[np.repeat(low != high, np.diff(starts, append=len(tied)))])
 
 
-def _compared(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Repeated ranges among stretches that share an anchor but differ around it."""
-    size = stretches.agg(F.coalesce(F.sum(F.col("end") - F.col("first")), F.lit(0))).first()[0]
-    shards = max(1, math.ceil(size / SHARD_BYTES))
+def _pieces(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bytes of each stretch, with its document, place and anchor."""
     wanted = stretches.groupBy("id").agg(
         F.collect_list(F.struct("first", "end", "anchor")).alias("wanted"))
 
@@ -232,27 +231,74 @@ def _compared(stretches: DataFrame, texts: DataFrame) -> DataFrame:
                      pa.array(anchor, pa.int64()), pa.array(piece, pa.binary())],
                     ["id", "first", "anchor", "piece"])
 
+    texts = possibly_listed(texts, stretches).where("listed")
+    return (texts.join(wanted, "id").select("id", F.col("text").cast("binary"), "wanted")
+            .mapInArrow(cut, "id bigint, first int, anchor bigint, piece binary"))
+
+
+def _joined(pieces: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """All bytes in a row; per byte its piece, its place in the text and the bytes left."""
+    parts = pieces["piece"].to_pylist()
+    lengths = np.array([len(p) for p in parts], np.int64)
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    ends, at = np.cumsum(lengths), np.arange(len(data))
+    piece = np.repeat(np.arange(len(parts)), lengths)
+    return data, piece, at - (ends - lengths - pieces["first"].to_numpy())[piece], ends[piece] - at
+
+
+def _compared(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Repeated ranges among stretches that share an anchor but differ around it."""
+    size = F.sum(F.col("end") - F.col("first"))
+    crowded = stored(stretches.groupBy("anchor").agg(size.alias("size"))
+                     .where(F.col("size") > SHARD_BYTES // 4).select("anchor"), "crowded-anchors")
+    few = stretches.join(F.broadcast(crowded), "anchor", "left_anti")
+    shards = max(1, math.ceil(few.agg(F.coalesce(size, F.lit(0))).first()[0] / SHARD_BYTES))
+
     def compare(table: pa.Table) -> pa.Table:
-        ids, first = table["id"].to_numpy(), table["first"].to_numpy()
-        pieces = table["piece"].to_pylist()
-        lengths = np.array([len(p) for p in pieces])
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        ends = np.cumsum(lengths)
-        left = np.repeat(ends, lengths) - np.arange(len(data))
-        place = np.arange(len(data)) - np.repeat(ends - lengths, lengths) + np.repeat(first, lengths)
-        where = mix(np.repeat(mix(ids.view(np.uint64)), lengths) + place.astype(np.uint64))
+        ids = table["id"].to_numpy()
+        data, piece, place, left = _joined(table)
+        where = mix(mix(ids.view(np.uint64))[piece] + place.astype(np.uint64))
         found = repeated_starts(data, left, where)
-        piece = np.searchsorted(ends, found, "right")
-        new = (np.diff(found, prepend=-2) != 1) | (np.diff(piece, prepend=-1) != 0)
+        new = (np.diff(found, prepend=-2) != 1) | (np.diff(piece[found], prepend=-1) != 0)
         last = np.append(new[1:], True)[:len(new)]
-        return pa.table({"id": ids[piece[new]], "first": place[found[new]].astype(np.int32),
+        return pa.table({"id": ids[piece[found[new]]], "first": place[found[new]].astype(np.int32),
                          "end": (place[found[last]] + LENGTH).astype(np.int32)})
 
-    texts = possibly_listed(texts, stretches).where("listed")
-    return (texts.join(wanted, "id").select("id", F.col("text").cast("binary"), "wanted")
-            .mapInArrow(cut, "id bigint, first int, anchor bigint, piece binary")
-            .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-            .groupBy("shard").applyInArrow(lambda t: compare(t.drop(["shard"])), RANGES))
+    ranges = (_pieces(few, texts)
+              .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+              .groupBy("shard").applyInArrow(lambda t: compare(t.drop(["shard"])), RANGES))
+    if crowded.isEmpty():
+        return ranges
+    many = stretches.join(F.broadcast(crowded), "anchor", "left_semi")
+    return ranges.unionByName(_counted(stored(_pieces(many, texts), "crowded-pieces")))
+
+
+def _counted(pieces: DataFrame) -> DataFrame:
+    """Repeated ranges among ``pieces``, from counts of all their strings of ``LENGTH`` bytes.
+
+    No task needs all pieces of an anchor.  Strings are equal if both their anchors and their
+    own hashes are.
+    """
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, piece, place, left = _joined(batch)
+            at = np.flatnonzero(left >= LENGTH)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(batch["anchor"].to_numpy()[piece[at]]),
+                 pa.array(PrefixHash(data).of(at, at + LENGTH).view(np.int64)),
+                 pa.array(batch["id"].to_numpy()[piece[at]]),
+                 pa.array(place[at].astype(np.int32))], ["anchor", "string", "id", "place"])
+
+    every = pieces.mapInArrow(strings, "anchor bigint, string bigint, id bigint, place int")
+    where = F.xxhash64("id", "place")
+    repeated = stored(every.groupBy("anchor", "string")
+                      .agg(F.min(where).alias("low"), F.max(where).alias("high"))
+                      .where("low != high").select("anchor", "string"), "repeated-strings")
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy("id").orderBy("place"))
+    return (every.join(repeated, ["anchor", "string"]).withColumn("run", run)
+            .groupBy("id", "run").agg(F.min("place").alias("first"),
+                                      (F.max("place") + LENGTH).cast("int").alias("end"))
+            .drop("run"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

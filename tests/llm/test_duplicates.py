@@ -76,7 +76,7 @@ def test_blocks_link_the_same_documents(monkeypatch, docs):
     assert sorted(parity_join.similar_documents(docs, 4, 85).collect()) == expected
 
 
-def test_repeated_strings(docs, texts):
+def _check_repeated_strings(docs, texts):
     data, size = [(t or "").encode() for t in texts], suffix_arrays.LENGTH
     starts = {}
     for d in data:
@@ -91,6 +91,30 @@ def test_repeated_strings(docs, texts):
         assert sum(s.end - s.start for s in row.spans) == gone.sum()
 
 
+def test_repeated_strings(docs, texts):
+    _check_repeated_strings(docs, texts)
+
+
+def test_repeated_strings_around_crowded_anchors(monkeypatch, docs, texts):
+    monkeypatch.setattr(suffix_arrays, "SHARD_BYTES", 1)
+    _check_repeated_strings(docs, texts)
+
+
+def test_a_phrase_of_many_documents_does_not_fill_a_shard(monkeypatch, spark):
+    phrase, repeated_starts = made_up(7, 30)[:150], suffix_arrays.repeated_starts
+    ends = [i // 2 if i < 40 else i for i in range(300)]  # some pairs go on alike
+    texts = [made_up(1000 + i, 40) + phrase + made_up(2000 + e, 40) for i, e in enumerate(ends)]
+
+    def small(data, left, where):
+        assert len(data) < 60_000
+        return repeated_starts(data, left, where)
+
+    monkeypatch.setattr(suffix_arrays, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(suffix_arrays, "repeated_starts", small)
+    rows = [(10 + i, t, "", "") for i, t in enumerate(texts)]
+    _check_repeated_strings(spark.createDataFrame(rows, DOCS), texts)
+
+
 def test_repeated_lines_keep_their_first_copy(spark):
     shared = "a passage of ten words that two documents have alike\nshort\nand its last line"
     rows = [(1, f"first\n{shared}\nown end"), (2, f"second\n{shared}\nother end"), (3, shared),
