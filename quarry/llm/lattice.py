@@ -8,7 +8,8 @@ boundaries that remain.  Vectors that share a bucket are compared by exact cosin
 
 Large buckets are divided at random, differently in each table, which leaves groups of copies
 connected.  Within each connected group all vectors then meet, block by block, so that links are
-counted exactly without listing pairs.
+counted exactly without listing pairs.  Of equal vectors only one takes part, with their number
+as its weight.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.core import stored
@@ -92,15 +93,15 @@ def _star_links(table: pa.Table, least: float) -> pa.Table:
 
 def _link_counts(table: pa.Table, least: float) -> pa.Table:
     """Links between the two blocks of a task (or inside its only one), per vector."""
-    ids, block = table["id"].to_numpy(), table["block"].to_numpy()
+    ids, block, copies = (table[c].to_numpy() for c in ("id", "block", "copies"))
     low, high = block == table["low"][0].as_py(), block == table["high"][0].as_py()
     x, count = _matrix(table["vector"]), np.zeros(len(ids), np.int64)
     linked = x[low] @ x[high].T >= least
     if (low == high).all():
         np.fill_diagonal(linked, False)
-        count += linked.sum(axis=1)
+        count += linked @ copies
     else:
-        count[low], count[high] = linked.sum(axis=1), linked.sum(axis=0)
+        count[low], count[high] = linked @ copies[high], copies[low] @ linked
     return pa.table({"id": ids, "n": count})
 
 
@@ -125,7 +126,16 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
                 [pa.array(np.tile(batch.column(0).to_numpy(), len(keys))),
                  pa.array(keys.ravel())], ["id", "bucket"])
 
-    placed = stored(usable.mapInArrow(place, "id bigint, bucket bigint"), "buckets")
+    keyed = usable.select("id", F.xxhash64("vector").alias("key"),
+                          F.xxhash64(F.lit(SEED), "vector").alias("check"))
+    repeated = (keyed.groupBy("key", "check").agg(F.min("id").alias("first"),
+                                                  F.count("*").alias("copies"))
+                .where("copies > 1"))
+    equal = stored(keyed.join(repeated, ["key", "check"]).select("id", "first", "copies"),
+                   "equal-vectors")
+    single = usable.join(equal.where("id != first"), "id", "left_anti")
+
+    placed = stored(single.mapInArrow(place, "id bigint, bucket bigint"), "buckets")
     shared = (placed.groupBy("bucket").count().where("count > 1")
               .select("bucket", F.ceil(F.col("count") / BLOCK).alias("parts")))
     members = (placed.join(shared, "bucket")
@@ -136,19 +146,24 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
                    .distinct(), "vector-links")
     groups = stored(connected_components(links.select(F.col("src").alias("id")), links), "groups")
 
-    order = Window.partitionBy("component").orderBy("id")
-    blocks = stored(groups.withColumn(
-        "block", F.floor((F.row_number().over(order) - 1) / BLOCK).cast("int")), "blocks")
-    last = blocks.groupBy("component").agg(F.max("block").alias("last"))
+    last = groups.groupBy("component").agg(
+        F.floor((F.count("*") - 1) / BLOCK).cast("int").alias("last"))
+    weights = equal.where("id = first").select("id", "copies")
+    blocks = (groups.join(last, "component").join(weights, "id", "left")
+              .withColumns({"block": F.pmod(F.xxhash64("id"), F.col("last") + 1).cast("int"),
+                            "copies": F.coalesce("copies", F.lit(1))}))
     numbers = F.explode(F.sequence(F.lit(0), "last"))
-    pairs = (blocks.join(last, "component").select("id", "component", "block",
-                                                   numbers.alias("other"))
+    pairs = (blocks.select("id", "component", "copies", "block", numbers.alias("other"))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}))
-    counts = (pairs.join(usable, "id").select("component", "low", "high", "id", "block", "vector")
+    counts = (pairs.join(usable, "id")
+              .select("component", "low", "high", "id", "copies", "block", "vector")
               .groupBy("component", "low", "high")
               .applyInArrow(lambda t: _link_counts(t, least), "id bigint, n bigint")
               .groupBy("id").agg(F.sum("n").alias("n_links")))
-    component = F.coalesce("component", "id")
-    return (every.select("id").join(groups, "id", "left").join(counts, "id", "left")
-            .select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    found = groups.join(counts, "id").withColumnRenamed("id", "first")
+    component = F.coalesce("component", "first")
+    n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+    return (every.select("id").join(equal, "id", "left")
+            .withColumn("first", F.coalesce("first", "id")).join(found, "first", "left")
+            .select(F.col("id").alias(id_col), n_links.alias("n_links"),
                     component.alias("component_id"), (component == F.col("id")).alias("kept")))

@@ -125,7 +125,7 @@ def test_repeated_lines_keep_their_first_copy(spark):
     assert kept == {1: rows[0][1], 2: "second\nother end", 4: None, 5: "", 6: "short\nalone here"}
 
 
-def test_similar_vectors(spark):
+def _check_similar_vectors(spark):
     r = np.random.default_rng(3)
     base = r.normal(size=(60, 64))
     vectors = np.concatenate([base, base[:20] + 0.02 * r.normal(size=(20, 64)), base[:5]])
@@ -140,6 +140,24 @@ def test_similar_vectors(spark):
         assert (row.n_links, row.component_id) == (len(near) - 1, min(near))
 
 
+def test_similar_vectors(spark):
+    _check_similar_vectors(spark)
+
+
+def test_equal_vectors_are_compared_once(monkeypatch, spark):
+    link_counts = lattice._link_counts
+
+    def small(table, least):
+        assert table.num_rows <= 2
+        return link_counts(table, least)
+
+    monkeypatch.setattr(lattice, "_link_counts", small)
+    rows = [(i, [1.0, 0.0 if i % 50 else 0.1]) for i in range(100)] + [(100, [0.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {(r.n_links, r.component_id, r.kept) for r in lattice.similar_vectors(df).collect()}
+    assert found == {(99, 0, True), (99, 0, False), (0, 100, True)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     vectors = spark.createDataFrame([], "vec_id bigint, embedding array<float>")
