@@ -6,8 +6,8 @@ so the points name a bucket.  Every vector also enters the buckets of the neighb
 it is next closest to, and several tables with projections of their own make up for the
 boundaries that remain.  Vectors that share a bucket are compared by exact cosine.
 
-Large buckets are divided at random, differently in each table, which leaves groups of copies
-connected.  Within each connected group all vectors then meet, block by block, so that links are
+Large buckets are divided into blocks, and every two blocks are compared, so a dense topic loses
+no links.  Within each connected group all vectors then meet in the same way, so that links are
 counted exactly without listing pairs.  Of equal vectors only one takes part, with their number
 as its weight.
 """
@@ -77,13 +77,14 @@ def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
 def _star_links(table: pa.Table, least: float) -> pa.Table:
     """Links that connect the same vectors of a bucket as all of its links do."""
     ids, x = table["id"].to_numpy(), _matrix(table["vector"])
+    linked = x @ x.T >= least
     fresh, found = np.ones(len(ids), bool), []
     for seed in range(len(ids)):
         reached = [seed] if fresh[seed] else []
         fresh[seed] = False
         while reached:
-            a, rest = reached.pop(), np.flatnonzero(fresh)
-            near = rest[x[rest] @ x[a] >= least]
+            a = reached.pop()
+            near = np.flatnonzero(linked[a] & fresh)
             fresh[near] = False
             reached.extend(near)
             found.extend((ids[b], ids[a]) for b in near)
@@ -138,10 +139,13 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
     placed = stored(single.mapInArrow(place, "id bigint, bucket bigint"), "buckets")
     shared = (placed.groupBy("bucket").count().where("count > 1")
               .select("bucket", F.ceil(F.col("count") / BLOCK).alias("parts")))
-    members = (placed.join(shared, "bucket")
-               .withColumn("part", F.pmod(F.xxhash64("id", "bucket"), "parts")))
-    links = stored(members.join(usable, "id").select("bucket", "part", "id", "vector")
-                   .groupBy("bucket", "part")
+    # A bucket of one part meets itself; the parts of others meet in pairs.
+    members = (placed.join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+               .where("parts = 1 OR part != other")
+               .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
+    links = stored(members.join(usable, "id").select("bucket", "low", "high", "id", "vector")
+                   .groupBy("bucket", "low", "high")
                    .applyInArrow(lambda t: _star_links(t, least), "src bigint, dst bigint")
                    .distinct(), "vector-links")
     groups = stored(connected_components(links.select(F.col("src").alias("id")), links), "groups")

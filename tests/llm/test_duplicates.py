@@ -144,6 +144,12 @@ def test_similar_vectors(spark):
     _check_similar_vectors(spark)
 
 
+def test_large_buckets_lose_no_links(monkeypatch, spark):
+    monkeypatch.setattr(lattice, "BLOCK", 10)
+    monkeypatch.setattr(lattice, "buckets", lambda vectors: np.zeros((1, len(vectors)), np.int64))
+    _check_similar_vectors(spark)
+
+
 def test_equal_vectors_are_compared_once(monkeypatch, spark):
     link_counts = lattice._link_counts
 
