@@ -7,8 +7,9 @@ the symmetric difference to ``d`` shingles for sets of a given size, and among m
 words at least one must then agree (pigeonhole).  Documents are joined on their words within
 bands of similar size, and the pairs found are verified on whole texts.
 
-Words without any set bit would agree between unrelated documents.  A few spare words make up
-for them; the rare documents with more empty words than spare ones list their empty words too.
+Words without any set bit would agree between unrelated documents.  Spare words make up for
+them, as many as the smallest sets of a band hardly ever leave empty; a document with more empty
+words than that lists them too.
 
 Documents with the same set are handled once.  Those that share sketch words form families.
 A family is sorted by set size and cut into blocks, and two blocks meet in one task if their
@@ -39,6 +40,7 @@ KEYS_PER_ROW = 3_000_000
 #: Documents of a family that are compared in one block.
 BLOCK_DOCUMENTS = 1500
 SKETCH_BITS = 2048
+MARGIN = 5
 HASH_BITS = 52  # the bits above number the document within its block
 SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 CODES = mix(np.arange(1, 257, dtype=np.uint64) + np.array(
@@ -97,6 +99,7 @@ class Bands:
     def __init__(self, percent: int):
         self.step = math.log(100 / percent)
         self.ratio = (100 - percent) / percent
+        self.spares: dict[int, int] = {}
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
         return np.floor(np.log(np.maximum(sizes, 1)) / self.step + 1e-9).astype(np.int64)
@@ -106,8 +109,21 @@ class Bands:
         can only be linked when they are equal."""
         largest = np.ceil(np.exp((band + 1) * self.step) + 1e-6)
         apart = np.floor(largest * self.ratio + 1e-9).astype(np.int64)
-        spare = apart // 50 + 1
-        return np.where((apart > 0) & (band >= 0), apart + 1 + spare, 0), spare
+        used = (apart > 0) & (band >= 0)
+        for b, a in set(zip(band[used].tolist(), apart[used].tolist())):
+            if b not in self.spares:
+                self.spares[b] = self._spare(b, a)
+        spare = np.array([self.spares.get(b, 0) for b in band.tolist()], np.int64)
+        return np.where(used, apart + 1 + spare, 0), spare
+
+    def _spare(self, band: int, apart: int) -> int:
+        """The fewest spare words that exceed the expected empty ones by ``MARGIN`` deviations."""
+        spare = np.arange(1, 2 * apart + 200)
+        words = apart + 1 + spare
+        load = math.ceil(math.exp(band * self.step) - 1e-6) / words
+        empty = words * np.exp(-load)
+        enough = spare >= empty + MARGIN * np.sqrt(empty * (1 - (1 + load) * np.exp(-load)))
+        return int(spare[enough.argmax()]) if enough.any() else apart // 50 + 1
 
 
 def sketch_words(sets: np.ndarray, rows: int, bands: Bands) -> tuple[np.ndarray, np.ndarray]:

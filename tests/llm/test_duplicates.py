@@ -70,6 +70,17 @@ def test_similar_documents(docs, texts):
     assert [found[10 + i].component_id - 10 for i in range(len(texts))] == component
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_unrelated_sets_share_no_sketch_words(percent):
+    r = np.random.default_rng(4)
+    sizes = np.repeat([8, 20, 50, 150, 400, 1000, 2500], 60)
+    owner = np.repeat(np.arange(len(sizes)), sizes).astype(np.uint64)
+    hashes = r.integers(0, 1 << parity_join.HASH_BITS, len(owner), dtype=np.uint64)
+    sets = np.unique(owner << np.uint64(parity_join.HASH_BITS) | hashes)
+    keys, _ = parity_join.sketch_words(sets, len(sizes), parity_join.Bands(percent))
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_blocks_link_the_same_documents(monkeypatch, docs):
     expected = sorted(parity_join.similar_documents(docs, 4, 85).collect())
     monkeypatch.setattr(parity_join, "BLOCK_DOCUMENTS", 1)
