@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.core import read_table, stored
-from quarry.llm import (chunked_bpe, content_sort, language_id, lattice, line_runs,
-                        packing, parity_join, secret_scan, suffix_arrays,
-                        toxicity)
+from quarry.llm import (chunked_bpe, content_sort, filter_audit, language_id, lattice, line_runs,
+                        merkle, packing, parity_join, secret_scan, suffix_arrays, toxicity,
+                        winnowing)
 from quarry.llm.shared import held_out, tokenizer_text
 
 SEQUENCE_TOKENS = 1024
@@ -105,3 +105,44 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in a Merkle tree, and whether a changed copy would be noticed.
+
+    In half of the documents, chosen by a checksum of their id, the line feeds are taken out
+    of the text, as a careless conversion would; their digest must no longer lead to the root.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    leaf = merkle.record_digest(*[F.col(c) for c in fields], F.col("text"))
+    damaged = merkle.record_digest(*[F.col(c) for c in fields], F.replace("text", F.lit("\n"),
+                                                                          F.lit("")))
+    found = merkle.manifest(docs.select("doc_id", "source", leaf.alias("leaf"),
+                                        F.when(changed, damaged).alias("damaged")),
+                            "source", "doc_id", "leaf")
+    folded = merkle.folded_root(F.coalesce("damaged", "leaf"), F.col("path"))
+    return found.select("doc_id", "leaf", "subroot", "root",
+                        merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+                        folded.alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of the benchmark, and of which items."""
+    found = winnowing.contamination(read_table(spark, data_dir, "documents"),
+                                    read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and what is lost."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.quality_failures(docs).join(labels, "doc_id", "left")
+    return filter_audit.interactions(rows, list("ABCDE"), ["good", "toxic"], "source",
+                                     "doc_id").drop("filter")
