@@ -4,11 +4,9 @@ A request is allowed when an enabled policy of its service grants its permission
 (or 'All') to the user, one of the user's groups, or the group 'public', on a
 resource pattern that matches the requested resource.
 
-Decisions are an equi-join on ``(service, principal_type, principal, permission)``
-with the resource match as a residual condition.  Each request is expanded into its
-principals (user, groups, public) and into its permission plus 'all', so no OR
-condition breaks the equi-join.  The grant side is broadcast after a size check;
-above the limit the equi-join shuffles both sides by the same keys.
+Resources meet patterns through an index.  A pattern is filed under its leading path parts without
+wildcards, and a resource looks up each of its own leading parts, so only patterns from the same
+branch are compared.  Requests that ask the same are decided once.
 """
 
 from __future__ import annotations
@@ -16,8 +14,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.core import stored
 
 PUBLIC_GROUP = "public"
+#: What a request asks for, and what tells grants apart.
+QUESTION = ["service", "resource", "user_name", "permission"]
+GRANT = ["policy_name", "service", "resource", "principal_type", "principal", "permission"]
 
 
 def _items(col: Column) -> Column:
@@ -81,75 +83,130 @@ def _like_pattern(resource: Column) -> Column:
     return F.regexp_replace(escaped, "\\*", "%")
 
 
-def _grant_matchers(grants: DataFrame) -> DataFrame:
-    return grants.select("*", _like_pattern(F.col("resource")).alias("g_like"),
-                         F.size(F.split("resource", "/", -1)).alias("g_parts"))
+def _resource_matches() -> Column:
+    """Path rules for 'hdfs', part-wise object rules for every other service."""
+    r, g = F.col("resource"), F.col("pattern")
+    path = ((r == g) | (g.contains("*") & F.expr("resource LIKE like"))
+            | (F.col("recursive") & ((g == "/") | r.startswith(F.concat(g, F.lit("/"))))))
+    parts = [F.size(F.split(c, "/", -1)) for c in (r, g)]
+    return F.when(F.col("service") == "hdfs", path).otherwise(
+        (parts[0] == parts[1]) & F.expr("resource LIKE like"))
+
+
+def matching_patterns(resources: DataFrame, grants: DataFrame) -> DataFrame:
+    """``service, resource, pattern, recursive``: the grant patterns that cover each resource."""
+    pattern = F.col("pattern")
+    branch = (F.when(pattern.contains("*"), F.regexp_replace(
+                  F.substring_index(pattern, "*", 1), "/?[^/]*$", ""))
+              .when(F.col("recursive") & (pattern == "/"), "").otherwise(pattern))
+    index = (grants.select("service", F.col("resource").alias("pattern"), "recursive").distinct()
+             .select("*", branch.alias("branch"), _like_pattern(pattern).alias("like")))
+    depth = F.size(F.split("resource", "/", -1))
+    leading = F.transform(F.sequence(F.lit(1), depth),
+                          lambda n: F.call_function("substring_index", "resource", F.lit("/"), n))
+    probes = resources.select("service", "resource").distinct().select(
+        "*", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), leading))).alias("branch"))
+    return (probes.join(index, ["service", "branch"]).where(_resource_matches())
+            .select("service", "resource", "pattern", "recursive"))
 
 
-def _path_condition() -> Column:
-    r, g = F.col("__r"), F.col("resource")
-    return ((r == g)
-            | (g.contains("*") & F.expr("__r LIKE g_like"))
-            | (F.col("recursive") & ((g == "/") | r.startswith(F.concat(g, F.lit("/"))))))
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """One row per request id (retries repeat a request identically)."""
+    return requests.dropDuplicates(["request_id"])
 
 
-def _object_condition() -> Column:
-    same_parts = F.size(F.split("__r", "/", -1)) == F.col("g_parts")
-    return same_parts & F.expr("__r LIKE g_like")
+def user_principals(users: DataFrame, memberships: DataFrame) -> DataFrame:
+    """``user_name, principal_type, principal``: each user, their groups, and 'public'."""
+    def principal(kind: str, name: Column) -> Column:
+        return F.struct(F.lit(kind).alias("principal_type"), name.alias("principal"))
 
+    own = users.select("user_name", F.inline(F.array(
+        principal("user", F.col("user_name")), principal("group", F.lit(PUBLIC_GROUP)))))
+    groups = memberships.select("user_name", F.lit("group").alias("principal_type"),
+                                F.col("group_name").alias("principal"))
+    return own.unionByName(groups).distinct().where(F.col("user_name").isNotNull())
 
-def resource_condition(kind: Column) -> Column:
-    """Path rules for 'hdfs', part-wise object rules for every other service."""
-    return F.when(kind == "hdfs", _path_condition()).otherwise(_object_condition())
 
+def used_grants(asked: DataFrame, grants: DataFrame, memberships: DataFrame) -> DataFrame:
+    """The rows of ``asked`` with every grant that allows them (none for those denied).
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id (retries repeat a request identically)."""
-    return requests.dropDuplicates(["request_id"])
+    ``asked`` has the columns ``QUESTION``, its permissions in lower case.  Adds ``policy_name,
+    pattern, recursive, principal_type, principal, granted``.
+    """
+    held = grants.select("policy_name", "service", F.col("resource").alias("pattern"), "recursive",
+                         "principal_type", "principal", F.col("permission").alias("granted"),
+                         F.lower("permission").alias("covers"))
+    users = asked.select("user_name").distinct()
+    covers = F.explode(F.array_distinct(F.array("permission", F.lit("all")))).alias("covers")
+    return (asked.select("*", covers).join(matching_patterns(asked, grants), ["service", "resource"])
+            .join(user_principals(users, memberships), "user_name")
+            .join(held, ["service", "pattern", "recursive", "principal_type", "principal", "covers"])
+            .drop("covers"))
 
 
-def request_principals(requests: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Each request with every principal it acts as: its user, its groups, 'public'."""
-    reqs = requests.where(F.col("user_name").isNotNull())
-    members = memberships.select("user_name", F.col("group_name")).distinct()
-    as_user = reqs.select("*", F.lit("user").alias("__pt"), F.col("user_name").alias("__p"))
-    as_group = reqs.join(members, "user_name").select(
-        *[reqs[c] for c in reqs.columns], F.lit("group").alias("__pt"),
-        F.col("group_name").alias("__p"))
-    as_public = reqs.select("*", F.lit("group").alias("__pt"), F.lit(PUBLIC_GROUP).alias("__p"))
-    return as_user.unionByName(as_group).unionByName(as_public)
+def _asked(requests: DataFrame) -> DataFrame:
+    """``requests`` once each, with their permission in lower case."""
+    return distinct_requests(requests).withColumn("permission", F.lower("permission"))
 
 
 def decide(requests: DataFrame, grants: DataFrame, memberships: DataFrame) -> DataFrame:
     """``(request_id, allowed, policy)`` for every distinct request.
 
-    ``policy`` is the smallest matching policy name (byte order), NULL when denied.
+    ``policy`` is the smallest matching policy name (byte order), NULL when denied.  The answers
+    are stored, which lets the last join split the requests that ask for the same.
     """
-    reqs = distinct_requests(requests)
-    expanded = request_principals(reqs, memberships).select(
-        "request_id", F.col("service").alias("__s"), F.col("resource").alias("__r"), "__pt", "__p",
-        F.explode(F.array(F.lower("permission"), F.lit("all"))).alias("__perm"))
-    active = _grant_matchers(grants.where(F.col("enabled"))).select(
-        "policy_name", "service", "resource", "principal_type", "principal",
-        F.lower("permission").alias("perm"), "recursive", "g_like", "g_parts")
-    keys = ((expanded["__s"] == active["service"]) & (expanded["__pt"] == active["principal_type"])
-            & (expanded["__p"] == active["principal"]) & (expanded["__perm"] == active["perm"]))
-    matched = (expanded.join(active, keys & resource_condition(F.col("service")))
-               .groupBy("request_id").agg(F.min("policy_name").alias("policy")))
-    return (reqs.select("request_id").join(matched, "request_id", "left")
-            .select("request_id", F.col("policy").isNotNull().alias("allowed"), "policy"))
+    asked = _asked(requests).select("request_id", *QUESTION)
+    answers = stored(used_grants(asked.select(*QUESTION).distinct(), grants.where("enabled"),
+                                 memberships)
+                     .groupBy(*QUESTION).agg(F.min("policy_name").alias("policy")), "answers")
+    return asked.join(answers, QUESTION, "left").select(
+        "request_id", F.col("policy").isNotNull().alias("allowed"), "policy")
 
 
 def audited_requests(requests: DataFrame, grants: DataFrame) -> DataFrame:
     """Distinct requests whose resource is covered by an enabled, audited policy."""
     reqs = distinct_requests(requests)
-    keep = [c for c in reqs.columns if c not in ("service", "resource")]
-    probe = reqs.select(*keep, F.col("service").alias("__s"), F.col("resource").alias("__r"))
-    covering = _grant_matchers(grants.where(F.col("enabled") & F.col("audited"))).select(
-        "service", "resource", "recursive", "g_like", "g_parts").distinct()
-    cond = (probe["__s"] == covering["service"]) & resource_condition(F.col("service"))
-    covered = probe.join(covering, cond, "left_semi")
-    return covered.select(*keep, F.col("__s").alias("service"), F.col("__r").alias("resource"))
+    covered = stored(matching_patterns(reqs, grants.where("enabled AND audited"))
+                     .select("service", "resource").distinct(), "audited-resources")
+    return reqs.join(covered, ["service", "resource"], "left_semi")
+
+
+def grant_usage(requests: DataFrame, grants: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Every enabled grant with the number of distinct requests it allows and the latest of them.
+
+    Grants that differ only in reaching into subfolders are one.  A request counts for every
+    grant that would be enough for it.
+    """
+    asked = (_asked(requests).groupBy(*QUESTION)
+             .agg(F.count(F.lit(1)).alias("requests"), F.max("requested_at").alias("last_used")))
+    active = grants.where("enabled")
+    used = (used_grants(asked, active, memberships)
+            .select("policy_name", "service", F.col("pattern").alias("resource"), "principal_type",
+                    "principal", F.col("granted").alias("permission"), "requests", "last_used",
+                    F.struct("resource", "user_name", "permission").alias("question"))
+            .distinct().groupBy(*GRANT)
+            .agg(F.sum("requests").alias("requests"), F.max("last_used").alias("last_used")))
+    return active.select(*GRANT).distinct().join(used, GRANT, "left").select(
+        *GRANT, F.coalesce("requests", F.lit(0)).alias("requests"), "last_used")
+
+
+def activation_impact(requests: DataFrame, grants: DataFrame, memberships: DataFrame) -> DataFrame:
+    """What each disabled policy would open: requests denied today, and their users.
+
+    One row per policy and service with a grant that is not enabled; each is judged alone.
+    """
+    reqs = _asked(requests)
+    denied = reqs.join(decide(requests, grants, memberships).where("NOT allowed"), "request_id",
+                       "left_semi")
+    asked = denied.groupBy(*QUESTION).agg(F.count(F.lit(1)).alias("requests"))
+    policy, disabled = ["policy_name", "service"], grants.where("NOT enabled")
+    opened = (used_grants(asked, disabled, memberships)
+              .select(*policy, "resource", "user_name", "permission", "requests").distinct()
+              .groupBy(*policy, "user_name").agg(F.sum("requests").alias("requests"))
+              .groupBy(*policy).agg(F.sum("requests").alias("opened_requests"),
+                                    F.count(F.lit(1)).alias("opened_users")))
+    return disabled.select(*policy).distinct().join(opened, policy, "left").select(
+        *policy, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("opened_requests", "opened_users")])
 
 
 def access_summary(requests: DataFrame, decisions: DataFrame) -> DataFrame:

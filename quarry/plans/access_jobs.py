@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.core import read_table
-from quarry.operators import access
-from quarry.plans import warehouse_jobs
+from quarry.core import read_table, scratch_path
+from quarry.operators import access, access_views
+from quarry.plans import warehouse_jobs, wide_jobs
 from quarry.sources.policies import parse_policies
 
 PATH_SERVICES = ["hdfs"]
@@ -28,9 +26,14 @@ def _members(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "memberships")
 
 
-def policy_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Policies flattened to one row per resource, principal and permission."""
-    return _grants(spark, data_dir)
+def policy_grants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the policies as a table with one row per resource, principal and permission.
+
+    The table replaces an earlier one in ``output_dir`` (default: a fresh scratch folder).
+    """
+    output_dir = output_dir or scratch_path(spark, "grants")
+    _grants(spark, data_dir).write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 def decide_path_access(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,38 +78,54 @@ def run_access_audit(spark: SparkSession, data_dir: str, output_dir: str) -> Non
         output_dir)
 
 
-def column_decisions(spark: SparkSession, data_dir: str, user: str, database: str, table: str,
-                     columns: list[str]) -> DataFrame:
-    """The decision for a 'select' of each requested column by ``user``."""
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    rows = [(i, now, user, "hive", f"{database}/{table}/{c}", "select")
-            for i, c in enumerate(columns)]
-    reqs = spark.createDataFrame(rows, "request_id bigint, requested_at timestamp, "
-                                       "user_name string, service string, resource string, "
-                                       "permission string")
-    decisions = access.decide(reqs, _grants(spark, data_dir), _members(spark, data_dir))
-    return reqs.join(decisions, "request_id").select("user_name", "resource", "allowed", "policy")
+def grant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and when last each enabled grant let a request through."""
+    return access.grant_usage(_requests(spark, data_dir), _grants(spark, data_dir),
+                              _members(spark, data_dir))
 
 
-def select_as_user(spark: SparkSession, data_dir: str, user: str = "mktg_gia",
-                   columns=("phone_number", "plan")) -> DataFrame:
-    """The customer table projected to ``columns`` if ``user`` may select all of them.
+def policy_activation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests denied today that each disabled policy would let through."""
+    return access.activation_impact(_requests(spark, data_dir), _grants(spark, data_dir),
+                                    _members(spark, data_dir))
 
-    The all-allowed flag is a scalar subquery, so the rows never pass through the driver.
-    """
-    decisions = column_decisions(spark, data_dir, user, warehouse_jobs.DATABASE,
-                                 "customer_details", list(columns))
-    all_allowed = decisions.agg(F.bool_and("allowed")).scalar()
-    table = warehouse_jobs.customer_rows(spark, data_dir)
-    return table.where(F.coalesce(all_allowed, F.lit(False))).select(*columns)
+
+def _column_decisions(spark: SparkSession, data_dir: str, table: str, user: str,
+                      columns: list[str]) -> DataFrame:
+    return access_views.column_decisions(f"{warehouse_jobs.DATABASE}/{table}", columns, user,
+                                         _grants(spark, data_dir), _members(spark, data_dir))
+
+
+def select_as_user(spark: SparkSession, data_dir: str, user: str = "mktg_gia",
+                   columns=("phone_number", "plan"), table: str = "customer_details") -> DataFrame:
+    """A warehouse table projected to ``columns`` if ``user`` may select all of them."""
+    return access_views.select_as_user(
+        warehouse_jobs.table_rows(spark, data_dir)[table], list(columns),
+        _column_decisions(spark, data_dir, table, user, list(columns)))
 
 
 def run_select_as_user(spark: SparkSession, data_dir: str, output_dir: str,
-                       user: str = "mktg_gia", columns=("phone_number", "plan")) -> DataFrame:
+                       user: str = "mktg_gia", columns=("phone_number", "plan"),
+                       table: str = "customer_details") -> DataFrame:
     """Record each column decision, then write the permitted projection (or nothing)."""
-    column_decisions(spark, data_dir, user, warehouse_jobs.DATABASE, "customer_details",
-                     list(columns)).write.mode("append").parquet(
-        f"{output_dir.rstrip('/')}/decisions")
-    rows = select_as_user(spark, data_dir, user, columns)
-    rows.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/rows")
+    root = output_dir.rstrip("/")
+    _column_decisions(spark, data_dir, table, user, list(columns)).write.mode("append").parquet(
+        f"{root}/decisions")
+    rows = select_as_user(spark, data_dir, user, columns, table)
+    rows.write.mode("overwrite").parquet(f"{root}/rows")
     return rows
+
+
+def select_all_as_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who gets the rows of each warehouse table, and which columns stand in the way."""
+    members = _members(spark, data_dir)
+    return access_views.select_all_as_users(
+        warehouse_jobs.table_rows(spark, data_dir), warehouse_jobs.DATABASE, members,
+        _grants(spark, data_dir), members)
+
+
+def wide_scan_as_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cells of the wide-column tables that each user may read."""
+    members = _members(spark, data_dir)
+    cells = wide_jobs.current_cells(spark, data_dir).drop("version")
+    return access_views.cells_as_users(cells, members, _grants(spark, data_dir), members)

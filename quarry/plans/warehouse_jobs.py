@@ -38,6 +38,15 @@ def customer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no", F.col("line_no").cast("int"))
 
 
+def table_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The rows that the load job puts into each table, by table name."""
+    return {
+        "call_detail_records": read_table(spark, data_dir, "call_details").select(*CALL_COLUMNS),
+        "recharge_details": recharge_rows(spark, data_dir).select(*RECHARGE_COLUMNS),
+        "customer_details": customer_rows(spark, data_dir).select(*CUSTOMER_COLUMNS),
+    }
+
+
 def read_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recharge files under the all-string recharge schema."""
     return recharge_rows(spark, data_dir)
@@ -55,19 +64,13 @@ def run_load_warehouse(spark: SparkSession, data_dir: str, root: str | None = No
     """
     root = _warehouse_root(spark, root)
     catalog.reset_database(spark, DATABASE)
-    loads = {
-        "call_detail_records": (CALL_COLUMNS, read_table(spark, data_dir, "call_details")),
-        "recharge_details": (RECHARGE_COLUMNS, recharge_rows(spark, data_dir)),
-        "customer_details": (CUSTOMER_COLUMNS, customer_rows(spark, data_dir)),
-    }
-    names = []
-    for table, (columns, rows) in loads.items():
+    tables = table_rows(spark, data_dir)
+    for table, rows in tables.items():
         name = f"{DATABASE}.{table}"
-        catalog.create_table(spark, name, columns,
+        catalog.create_table(spark, name, rows.columns,
                              catalog.fresh_location(root, DATABASE, table))
-        catalog.load_table(spark, name, rows.select(*columns))
-        names.append(table)
-    return names
+        catalog.load_table(spark, name, rows)
+    return list(tables)
 
 
 def load_warehouse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -87,6 +90,12 @@ def list_catalog(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return catalog.list_catalog(spark, DATABASE)
 
 
+def list_databases(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """All databases of the catalog after the load job."""
+    run_load_warehouse(spark, data_dir, root)
+    return catalog.list_databases(spark)
+
+
 def select_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of the call detail table."""
     return read_table(spark, data_dir, "call_details").select(*CALL_COLUMNS)

@@ -20,7 +20,8 @@ def _puts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_puts").select(*wide.PUT_SCHEMA.fieldNames())
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cells of all declared tables."""
     families = wide.family_table(spark, DECLARED_FAMILIES)
     return wide.current_cells(wide.accepted_puts(_puts(spark, data_dir), families))
 
@@ -53,30 +54,30 @@ def wide_cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_get_rows(spark: SparkSession, data_dir: str, table: str = "powers",
                   row_keys=("row1", "row2", "row10", "row999999999")) -> DataFrame:
     """Current cells of the given rows of one table."""
-    return wide.get_rows(_current(spark, data_dir), table, list(row_keys))
+    return wide.get_rows(current_cells(spark, data_dir), table, list(row_keys))
 
 
 def wide_get_columns(spark: SparkSession, data_dir: str, table: str = "iemployee",
                      row_keys=("row1", "row2", "row3"),
                      columns=("personal:fname", "payroll:salary", "insurance:life")) -> DataFrame:
     """Named column values of the given rows, one output row per row key."""
-    return wide.get_columns(_current(spark, data_dir), table, list(row_keys), list(columns))
+    return wide.get_columns(current_cells(spark, data_dir), table, list(row_keys), list(columns))
 
 
 def wide_scan(spark: SparkSession, data_dir: str, table: str = "emp") -> DataFrame:
     """Numbered full scan of one table in row-key order."""
-    return wide.scan(_current(spark, data_dir), table)
+    return wide.scan(current_cells(spark, data_dir), table)
 
 
 def wide_scan_columns(spark: SparkSession, data_dir: str, table: str = "powers",
                       columns=("personal:hero", "professional:xp")) -> DataFrame:
     """Scan of one table limited to named columns."""
-    return wide.scan_columns(_current(spark, data_dir), table, list(columns))
+    return wide.scan_columns(current_cells(spark, data_dir), table, list(columns))
 
 
 def wide_row_view(spark: SparkSession, data_dir: str, table: str = "iemployee") -> DataFrame:
     """One row per row key with a qualifier-to-value map per family."""
-    return wide.row_view(_current(spark, data_dir), table, DECLARED_FAMILIES[table])
+    return wide.row_view(current_cells(spark, data_dir), table, DECLARED_FAMILIES[table])
 
 
 def wide_list_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
