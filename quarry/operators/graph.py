@@ -10,6 +10,8 @@ hub vertices are split by adaptive skew-join handling.
 Shortest paths contract chains of vertices by pointer doubling and relax distances on what
 is left, so the number of rounds does not grow with the length of a chain.
 
+PageRank repeats one join and one aggregate until a bound on the remaining error is small enough.
+
 Every round's result is stored under the session's reliable checkpoint folder, which
 cuts the lineage and lets a lost executor be recovered from stored state.
 """
@@ -99,17 +101,35 @@ def component_sizes(components: DataFrame) -> DataFrame:
     return components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
 
 
+def _chain_vertices(edges: DataFrame, source: int) -> DataFrame:
+    """``(id, low, high)``: vertices that a path enters in at most two ways, and from where.
+
+    One that is entered in two ways may lead back there and to junctions (vertices entered in more
+    than two ways, such as hubs), but nowhere else.  So no edge inside a chain continues two others.
+    """
+    entered = stored(edges.groupBy(F.col("dst").alias("id")).agg(
+        F.min("src").alias("low"), F.max("src").alias("high"), F.count(F.lit(1)).alias("ways"))
+        .where(F.col("id") != F.lit(source)), "entered")
+    narrow, junctions = entered.where("ways <= 2"), entered.where("ways > 2").select("id")
+    leaving = edges.join(narrow.where("ways = 2"), F.col("src") == F.col("id")).where(
+        "dst NOT IN (low, high)").select("src", "dst")
+    branching = leaving.join(junctions, F.col("dst") == F.col("id"), "left_anti")
+    return narrow.join(branching, F.col("id") == F.col("src"), "left_anti").drop("ways")
+
+
 def _segments(edges: DataFrame, inner: DataFrame) -> DataFrame:
     """``(start, dst, hops)``: each directed edge traced back to where its chain begins.
 
-    An edge that leaves a chain vertex continues the one edge that can lead there from the
-    other side.  Every round joins the edges with the ones they point back to, which doubles
-    the stretch covered, and stops when only closed rings are left, which nothing leads into.
+    An edge that leaves a chain vertex continues the edges that lead there from another side: one
+    along the chain, up to two where it turns off to a junction.  Every round joins the edges with
+    the ones they point back to, which doubles the stretch covered, and stops when only closed
+    rings are left, which nothing leads into.
     """
-    other = F.when(F.col("dst") == F.col("low"), F.col("high")).otherwise(F.col("low"))
+    sides = F.array_remove(F.array_distinct(F.array("low", "high")), F.col("dst"))
+    behind = F.when(F.col("id").isNull(), F.array(F.lit(None).cast("bigint"))).otherwise(sides)
     traced = stored(edges.join(inner, edges["src"] == inner["id"], "left").select(
         "src", "dst", F.when(F.col("id").isNull(), F.col("src")).alias("start"),
-        F.lit(1).cast("bigint").alias("hops"), other.alias("back_src"),
+        F.lit(1).cast("bigint").alias("hops"), F.explode(behind).alias("back_src"),
         F.when(F.col("id").isNotNull(), F.col("src")).alias("back_dst")), "chains")
     left, before = traced.where("start is null").count(), None
     while left and left != before:
@@ -128,19 +148,15 @@ def _segments(edges: DataFrame, inner: DataFrame) -> DataFrame:
 def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1) -> DataFrame:
     """``(id, distance)``: directed hop count from ``source``; 2147483647 if unreachable.
 
-    Vertices with exactly two neighbours form chains.  These are contracted to single steps
-    with a length, the distances of the other vertices are relaxed until none improves, and
-    one last step from there reaches the insides of the chains.
+    Vertices that a path can only pass along a chain are contracted: each way through them
+    becomes a single step with a length.  The distances of the other vertices are relaxed until
+    none improves, and one last step from there reaches the insides of the chains.
     """
     ids = stored(vertices.select("id").unionByName(edges.select(F.col("src").alias("id")))
                  .unionByName(edges.select(F.col("dst").alias("id"))).distinct(), "vertices")
     useful = stored(edges.select("src", "dst").where(
         (F.col("src") != F.col("dst")) & (F.col("dst") != F.lit(source))).distinct(), "edges")
-    sides = useful.select(F.col("src").alias("id"), F.col("dst").alias("near")).union(
-        useful.select("dst", "src")).distinct()
-    inner = stored(sides.groupBy("id").agg(
-        F.min("near").alias("low"), F.max("near").alias("high"), F.count(F.lit(1)).alias("n"))
-        .where((F.col("n") == 2) & (F.col("id") != F.lit(source))).drop("n"), "chain-vertices")
+    inner = stored(_chain_vertices(useful, source), "chain-vertices")
     segments = stored(_segments(useful, inner), "segments")
     roads = stored(segments.join(inner, segments["dst"] == inner["id"], "left_anti")
                    .groupBy("start", "dst").agg(F.min("hops").alias("hops")), "roads")
@@ -163,3 +179,40 @@ def shortest_paths(vertices: DataFrame, edges: DataFrame, source: int = 1) -> Da
                .groupBy("id").agg(F.min("distance").alias("distance")))
     return ids.join(reached, "id", "left").select(
         "id", F.coalesce("distance", F.lit(UNREACHABLE).cast("bigint")).alias("distance"))
+
+
+def pagerank(pages: DataFrame, links: DataFrame, damping: float = 0.85,
+             accuracy: float = 1e-4) -> DataFrame:
+    """``(id, rank)``: the chance to be at each page after very many steps.
+
+    A step follows a random link of the page with probability ``damping``; repeated links count each
+    time.  Otherwise, and from pages without links, it goes to any page.  The ranks add up to 1.
+
+    A round changes the ranks by some amount in all, and all later rounds together change them by at
+    most ``damping / (1 - damping)`` times that.  Rounds end when this is less than ``accuracy``
+    times the smallest rank a page can have, or when rounding keeps the changes from falling.
+    """
+    number = pages.count()
+    if not number:
+        return pages.select("id", F.lit(0.0).alias("rank"))
+    repeats = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    leaving = stored(links.groupBy("src").agg(F.count(F.lit(1)).alias("all")), "leaving")
+    roads = stored(repeats.join(leaving, "src").select(
+        "src", "dst", (F.col("n") / F.col("all")).alias("share")), "shares")
+    ranks = stored(pages.join(leaving, pages["id"] == leaving["src"], "left").select(
+        "id", F.lit(1 / number).alias("rank"), F.col("src").isNull().alias("dead_end")), "ranks")
+    smallest = (1 - damping) / number
+    stranded = ranks.where("dead_end").count() / number
+    change, before = 4.0, 5.0  # no round changes the ranks by more than 2 in all
+    while change * damping / (1 - damping) > accuracy * smallest and change < before:
+        passed = roads.join(ranks, roads["src"] == ranks["id"]).select(
+            F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("got"),
+            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dead_end"))
+        own = ranks.select("id", F.lit(0.0).alias("got"), F.col("rank").alias("old"), "dead_end")
+        new = (F.sum("got") * damping + (smallest + damping * stranded / number)).alias("rank")
+        ranks = stored(passed.unionByName(own).groupBy("id").agg(
+            new, F.max("old").alias("old"), F.max("dead_end").alias("dead_end")), "ranks")
+        before, (change, stranded) = change, ranks.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dead_end"), F.col("rank"))), F.lit(0.0))).first()
+    return ranks.select("id", "rank")

@@ -8,17 +8,21 @@ by it before ``fit``, and every estimator parameter is passed explicitly (the
 
 from __future__ import annotations
 
-import itertools
+import functools
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.core import stored
 
 VECTOR = "__features_vec"
+#: Starts that k-means tries when clusters end up empty.
+STARTS = 20
 
 
 def _with_vector(df: DataFrame, features: str = "features") -> DataFrame:
@@ -33,41 +37,51 @@ def _ordered(df: DataFrame, order_by: str | None) -> DataFrame:
 
 
 def kmeans_fit(df: DataFrame, k: int = 4, max_iter: int = 100, seed: int = 0,
-               features: str = "features"):
-    """K-means from ``k`` random vectors, unscaled Euclidean features.
+               features: str = "features") -> list[list[float]]:
+    """Centres of k-means from ``k`` random vectors, unscaled Euclidean features.
 
     Equal vectors are fitted once, weighted by their number, so the start vectors differ and
-    ``min(k, distinct vectors)`` clusters result.  If a cluster loses all its vectors on the
-    way, the fit starts again from the next seed.  The solver needs two vectors: a lone one gets
-    a companion, whose cluster no row is assigned to.
+    ``min(k, distinct vectors)`` clusters result.  If a cluster loses all its vectors on the way,
+    the fit starts again from the next seed, ``STARTS`` times at most; the fit with the most
+    clusters counts.  An empty table has no centres.
     """
     distinct = (df.groupBy(F.col(features)).agg(F.count(F.lit(1)).cast("double").alias("weight"))
                 .orderBy(features))
-    number = distinct.count()
-    if number == 1:
-        distinct = distinct.unionByName(distinct.withColumn(
-            features, F.transform(features, lambda x: x + 1)))
-    vectors = stored(_with_vector(distinct, features).select(VECTOR, "weight"), "vectors")
-    k = max(2, min(k, number))
-    for start in itertools.count(seed):
-        km = KMeans(k=k, maxIter=max_iter, seed=start, initMode="random", featuresCol=VECTOR,
-                    predictionCol="cluster", distanceMeasure="euclidean", weightCol="weight")
+    vectors = stored(_with_vector(distinct, features).select(VECTOR, features, "weight"), "vectors")
+    number = vectors.count()
+    if number < 2:
+        return [list(r[features]) for r in vectors.collect()]
+    best: list[list[float]] = []
+    for start in range(seed, seed + STARTS):
+        km = KMeans(k=min(k, number), maxIter=max_iter, seed=start, initMode="random",
+                    featuresCol=VECTOR, predictionCol="cluster", distanceMeasure="euclidean",
+                    weightCol="weight")
         model = km.fit(vectors)
-        if all(model.summary.clusterSizes):
-            return model
+        used = [c.tolist() for c, size in zip(model.clusterCenters(), model.summary.clusterSizes)
+                if size]
+        best = max(best, used, key=len)
+        if len(best) == min(k, number):
+            break
+    return best
 
 
-def kmeans_assign(model, df: DataFrame, features: str = "features") -> DataFrame:
+def kmeans_assign(centers: list[list[float]], df: DataFrame,
+                  features: str = "features") -> DataFrame:
     """``df`` with the ``cluster`` of its nearest centre (ties to the lower number)."""
-    out = model.transform(_with_vector(df, features)).drop(VECTOR)
-    return out.withColumn("cluster", F.col("cluster").cast("int"))
+    def distance(center: list[float]) -> Column:
+        apart = F.zip_with(features, F.array(*[F.lit(float(x)) for x in center]),
+                           lambda a, b: (a - b) * (a - b))
+        return F.aggregate(apart, F.lit(0.0), lambda total, x: total + x)
 
+    distances = F.array(*[distance(c) for c in centers])
+    nearest = F.transform(F.array(distances), lambda d: F.array_position(d, F.array_min(d)) - 1)[0]
+    return df.withColumn("cluster", nearest.cast("int") if centers else F.lit(None).cast("int"))
 
-def kmeans_clusters(model, assigned: DataFrame) -> DataFrame:
-    """``(cluster, center, size)`` of a fitted model and its assignment."""
-    spark = assigned.sparkSession
-    centers = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
-    center_df = spark.createDataFrame(centers, "cluster int, center array<double>")
+
+def kmeans_clusters(centers: list[list[float]], assigned: DataFrame) -> DataFrame:
+    """``(cluster, center, size)`` of fitted centres and their assignment."""
+    center_df = assigned.sparkSession.createDataFrame(
+        list(enumerate(centers)), "cluster int, center array<double>")
     sizes = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
     return center_df.join(sizes, "cluster").select("cluster", "center", "size")
 
@@ -142,3 +156,32 @@ def format_prediction_lines(scored: DataFrame, features: str = "features") -> Da
     return scored.select(F.format_string("(%s,[%s])", F.col("prediction").cast("string"),
                                          feats).alias("value"))
 
+
+# ------------------------------------------------------------------ comparison
+
+
+def cross_validated(df: DataFrame, fits: dict[str, Callable[[DataFrame], Any]], folds: int = 5,
+                    key: str = "record_id", label: str = "label",
+                    features: str = "features") -> DataFrame:
+    """``fold, label, records`` and ``<name>_correct`` per model: right predictions on unseen rows.
+
+    A row's fold is the remainder of its ``key``.  Each of the ``fits`` learns from the other folds
+    and predicts this one.  Where the other folds have no rows, nothing is predicted right.
+    """
+    rows = df.withColumn("fold", F.pmod(F.col(key), F.lit(folds)).cast("int"))
+    present = sorted(r[0] for r in rows.select("fold").distinct().collect())
+    right = [F.count_if(F.col(name)).alias(f"{name}_correct") for name in fits]
+    parts = []
+    for fold in present:
+        scored = rows.where(F.col("fold") == fold)
+        for name, fit in fits.items():
+            if len(present) == 1:
+                scored = scored.withColumn(name, F.lit(False))
+                continue
+            scored = predict(fit(rows.where(F.col("fold") != fold)), scored, features)
+            scored = scored.withColumn(name, F.col("prediction") == F.col(label)).drop("prediction")
+        parts.append(scored.groupBy("fold", label).agg(F.count(F.lit(1)).alias("records"), *right))
+    if not parts:
+        return rows.groupBy("fold", label).agg(F.count(F.lit(1)).alias("records"), *[
+            F.lit(0).cast("bigint").alias(f"{name}_correct") for name in fits])
+    return functools.reduce(DataFrame.unionByName, parts)

@@ -17,6 +17,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,24 +143,24 @@ class WideStore:
         self.root = root.rstrip("/")
 
     # ---------------------------------------------------------------- catalog
-    def _events_path(self) -> str:
-        return f"{self.root}/tables"
+    def _read(self, folder: str, schema: T.StructType | str) -> DataFrame:
+        """The rows of a folder of the store, none before its first write."""
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def _events(self) -> DataFrame:
-        schema = ("table_name string, families array<string>, event string, generation string, "
-                  "at bigint")
-        try:
-            return self.spark.read.schema(schema).parquet(self._events_path())
-        except Exception as exc:  # the folder does not exist before the first event
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self._read("tables", "table_name string, families array<string>, event string, "
+                                    "generation string, at bigint")
 
     def _log(self, table: str, families: list[str], event: str, generation: str) -> None:
         row = [(table, sorted(families), event, generation, time.time_ns())]
         (self.spark.createDataFrame(row, "table_name string, families array<string>, "
                                          "event string, generation string, at bigint")
-         .coalesce(1).write.mode("append").parquet(self._events_path()))
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/tables"))
 
     def tables(self) -> DataFrame:
         """Existing tables: ``table_name, families, generation``."""
@@ -187,8 +188,8 @@ class WideStore:
     def put(self, puts: DataFrame) -> DataFrame:
         """Validate and append writes; returns the rejected ``(put_id, reason)`` rows.
 
-        Writes already stored (same ``put_id`` in the same generation) are skipped, so
-        re-running the same puts changes nothing.
+        Writes already stored (same ``put_id`` in the same generation) are skipped, and so are
+        rejections already logged, so re-running the same puts changes nothing.
         """
         fams = self._families()
         checked = validate_puts(puts.select(*PUT_SCHEMA.fieldNames()),
@@ -196,22 +197,19 @@ class WideStore:
         gens = F.broadcast(self.tables().select("table_name", "generation"))
         accepted = (checked.where(F.col("reason").isNull()).drop("reason")
                     .join(gens, "table_name"))
-        stored = self._stored_cells().select("generation", "put_id")
-        new = accepted.join(stored, ["generation", "put_id"], "left_anti")
+        known = self._stored_cells().select("generation", "put_id")
+        new = accepted.join(known, ["generation", "put_id"], "left_anti")
         new.write.mode("append").partitionBy("generation").parquet(f"{self.root}/cells")
         rejected = checked.where(F.col("reason").isNotNull()).select("put_id", "table_name",
                                                                       "reason")
-        rejected.write.mode("append").parquet(f"{self.root}/rejected")
+        logged = self._read("rejected", rejected.schema)
+        rejected.join(logged, rejected.columns, "left_anti").write.mode("append").parquet(
+            f"{self.root}/rejected")
         return rejected.select("put_id", "reason")
 
     def _stored_cells(self) -> DataFrame:
         schema = T.StructType(PUT_SCHEMA.fields + [T.StructField("generation", T.StringType())])
-        try:
-            return self.spark.read.schema(schema).parquet(f"{self.root}/cells")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        return self._read("cells", schema)
 
     def cells(self) -> DataFrame:
         """Current cells of every existing table."""

@@ -94,6 +94,12 @@ def link_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.connected_components(ops.all_pages(lists), ops.link_edges(lists))
 
 
+def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every page of the link graph."""
+    lists = _lists(spark, data_dir)
+    return graph.pagerank(ops.all_pages(lists), ops.link_edges(lists))
+
+
 def run_orphan_pages(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write one orphan page id per line, quarantining malformed link lines beside them."""
     write_lines(orphan_pages(spark, data_dir), f"{output_dir.rstrip('/')}/orphans", "id")

@@ -33,14 +33,14 @@ def _training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kmeans(spark: SparkSession, data_dir: str):
     cars = _cars(spark, data_dir)
-    model = ml.kmeans_fit(cars, K, MAX_ITER, KMEANS_SEED)
-    return model, ml.kmeans_assign(model, cars)
+    centers = ml.kmeans_fit(cars, K, MAX_ITER, KMEANS_SEED)
+    return centers, ml.kmeans_assign(centers, cars)
 
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres and sizes of a k = 4 fit on the car feature vectors."""
-    model, assigned = _kmeans(spark, data_dir)
-    return ml.kmeans_clusters(model, assigned)
+    centers, assigned = _kmeans(spark, data_dir)
+    return ml.kmeans_clusters(centers, assigned)
 
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,6 +112,13 @@ def random_forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("record_id", "prediction", "features")
 
 
+def health_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right predictions of both models on records that they were not trained on."""
+    return ml.cross_validated(_training(spark, data_dir), {
+        "naive_bayes": lambda rows: ml.naive_bayes_fit(rows, SMOOTHING),
+        "random_forest": lambda rows: ml.random_forest_fit(rows, order_by="record_id", **FOREST)})
+
+
 def run_random_forest_scoring(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write one ``(prediction,[features])`` line per scored record."""
     write_lines(ml.format_prediction_lines(random_forest_scoring(spark, data_dir)), output_dir)

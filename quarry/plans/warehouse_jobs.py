@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.core import read_table
-from quarry.operators import catalog
+from quarry.operators import catalog, statements
 from quarry.sources import delimited
 
 DATABASE = "xademo"
@@ -112,6 +112,20 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.count_rows(read_table(spark, data_dir, "call_details"), "cnt")
 
 
+def subscriber_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls, charges, recharges and account data of every phone number."""
+    tables = table_rows(spark, data_dir)
+    lines = delimited.lines_under(_landing(spark, data_dir), CUSTOMER_PREFIX)
+    customers = delimited.read_delimited(lines, CUSTOMER_COLUMNS, keep=("line_id",))
+    return statements.subscriber_statement(tables["call_detail_records"],
+                                           tables["recharge_details"], customers)
+
+
+def call_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls and subscribers by day and call type, with subtotals."""
+    return statements.usage_report(read_table(spark, data_dir, "call_details"))
+
+
 def ingest_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines of every tab-separated file under Website/, with folder and path."""
     return delimited.tree_rows(_landing(spark, data_dir), TREE_ROOT)

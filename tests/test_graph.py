@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from collections import deque
 
+import numpy as np
 import pytest
 
+from quarry.core import stored
 from quarry.operators import graph
 
 
@@ -103,3 +105,60 @@ def test_hub_and_self_loops(spark):
     v, e = frames(spark, vertices, edges)
     got = {r.id: r.component for r in graph.connected_components(v, e).collect()}
     assert set(got.values()) == {1}
+
+
+def test_shortest_paths_past_hubs_need_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "stored", lambda df, name: rounds.append(name) or stored(df, name))
+    hub, chain = 5000, list(range(100, 500))
+    edges = [p for a, b in zip([1, *chain], chain) for p in ((a, b), (b, a))]
+    edges += [(v, hub) for v in chain[5:]] + [(hub, 6000), (6000, 6001), (6001, 6002)]
+    tree = [(v // 2 if v > 1 else 1, v) for v in range(2, 64)]     # entered in one way each
+    edges += tree + [(v, hub + 1) for v in range(40, 64)] + [(chain[200], chain[300])]
+    vertices = sorted({v for e in edges for v in e})
+    v, e = frames(spark, vertices, edges)
+    for source in (1, 250, 499):
+        rounds.clear()
+        got = {r.id: r.distance for r in graph.shortest_paths(v, e, source=source).collect()}
+        assert got == bfs(vertices, edges, source)
+        assert len(rounds) < 30
+
+
+@pytest.mark.parametrize("seed", range(5, 9))
+def test_shortest_paths_of_sparse_graphs_match_bfs(spark, seed):
+    rnd = random.Random(seed)
+    n = 120
+    edges = [(a, b) for a in range(n) for b in {rnd.randrange(n), (a + 1) % n}
+             if rnd.random() < 0.75 or b == 0]
+    edges += [(b, a) for a, b in edges if rnd.random() < 0.4]
+    v, e = frames(spark, range(n), edges)
+    got = {r.id: r.distance for r in graph.shortest_paths(v, e, source=3).collect()}
+    assert got == bfs(range(n), edges, 3)
+
+
+def dense_ranks(ids, links, damping=0.85):
+    at = {v: i for i, v in enumerate(ids)}
+    step = np.zeros((len(ids), len(ids)))
+    for a, b in links:
+        step[at[b], at[a]] += 1
+    out = step.sum(0)
+    step = np.where(out > 0, step / np.maximum(out, 1), 1 / len(ids))
+    ranks = np.linalg.solve(np.eye(len(ids)) - damping * step, np.full(len(ids), (1 - damping) / len(ids)))
+    return dict(zip(ids, ranks))
+
+
+@pytest.mark.parametrize("links", [
+    [(1, 2), (1, 2), (1, 3), (2, 2), (4, 1), (4, 1), (3, 1)] + [(i, 2) for i in range(10, 60)],
+    [(1, 2), (2, 1)], [(i, i + 1) for i in range(30)]])
+def test_pagerank_matches_a_dense_solution(spark, links):
+    ids = sorted({v for e in links for v in e} | {99})             # one page without any link
+    found = {r.id: r["rank"] for r in graph.pagerank(*frames(spark, ids, links)).collect()}
+    for page, rank in dense_ranks(ids, links).items():
+        assert abs(found[page] - rank) <= 1e-4 * rank
+    assert abs(sum(found.values()) - 1) < 1e-9
+
+
+def test_pagerank_without_pages_or_links(spark):
+    v, e = frames(spark, [1, 2], [])
+    assert {r["rank"] for r in graph.pagerank(v, e).collect()} == {0.5}
+    assert graph.pagerank(v.where("id > 2"), e).count() == 0

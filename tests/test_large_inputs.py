@@ -39,7 +39,11 @@ def test_long_runs_of_separators_take_linear_time(spark):
 def test_kmeans_with_repeated_vectors(spark):
     rows = [(i, [float(min(i, 4)), 0.0]) for i in range(200)]
     df = spark.createDataFrame(rows, "spec_id bigint, features array<double>")
-    for data, expected in ((df, 4), (df.where("spec_id < 3"), 3), (df.where("spec_id > 10"), 1)):
-        model = ml.kmeans_fit(data)
-        assigned = ml.kmeans_assign(model, data)
-        assert assigned.select("cluster").distinct().count() == expected
+    for data, expected in ((df, 4), (df.where("spec_id < 3"), 3), (df.where("spec_id > 10"), 1),
+                           (df.limit(0), 0)):
+        for seed in range(3):
+            centers = ml.kmeans_fit(data, seed=seed)
+            assigned = ml.kmeans_assign(centers, data)
+            assert sorted(r[0] for r in assigned.select("cluster").distinct().collect()) == [
+                *range(expected)]
+            assert ml.kmeans_clusters(centers, assigned).count() == expected

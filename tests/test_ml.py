@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
+from quarry.operators import ml
 from quarry.plans import ml_jobs
 from tests.conftest import data_root
 
@@ -42,3 +44,32 @@ def test_forest_shape_and_repeated_features(spark):
         by_features.setdefault(tuple(r.features), set()).add(r.prediction)
     assert all(len(p) == 1 for p in by_features.values())
     assert {r.prediction for r in scored} <= {0.0, 1.0}
+
+
+def test_models_are_compared_on_unseen_records(spark):
+    data = f"{data_root()}/sf0.01"
+    used = spark.read.parquet(f"{data}/health_records.parquet").where("split = 'train'").collect()
+    found = {(r.fold, r.label): r for r in ml_jobs.health_model_comparison(spark, data).collect()}
+    assert {k: r.records for k, r in found.items()} == Counter(
+        (r.record_id % 5, r.label) for r in used if r.label in (0, 1))
+    for fold in range(5):  # naive Bayes again, by its formula
+        theta = {}
+        for label in (0, 1):
+            rows = [r.features for r in used if r.label == label and r.record_id % 5 != fold]
+            sums = [sum(c) + 1 for c in zip(*rows)]
+            theta[label] = math.log(len(rows) + 1), [math.log(s / sum(sums)) for s in sums]
+        def score(r, label):
+            return theta[label][0] + sum(x * t for x, t in zip(r.features, theta[label][1]))
+        for label in (0, 1):
+            right = sum((score(r, 1) > score(r, 0)) == label for r in used
+                        if r.label == label and r.record_id % 5 == fold)
+            assert found[fold, label].naive_bayes_correct == right
+            assert 0 <= found[fold, label].random_forest_correct <= found[fold, label].records
+
+
+def test_comparison_without_other_folds(spark):
+    rows = spark.createDataFrame([(5, [1.0], 1.0), (10, [2.0], 0.0)],
+                                 "record_id long, features array<double>, label double")
+    found = ml.cross_validated(rows, {"naive_bayes": ml.naive_bayes_fit})
+    assert {tuple(r) for r in found.collect()} == {(0, 1.0, 1, 0), (0, 0.0, 1, 0)}
+    assert ml.cross_validated(rows.limit(0), {"naive_bayes": ml.naive_bayes_fit}).count() == 0

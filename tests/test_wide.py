@@ -51,6 +51,8 @@ def test_store_lifecycle(spark, scratch_dir):
     first = sorted(store.cells().collect())
     store.put(puts(spark))                       # same writes again: nothing changes
     assert sorted(store.cells().collect()) == first
+    rejected = spark.read.parquet(f"{store.root}/rejected")
+    assert rejected.count() == rejected.distinct().count() == 6
     assert [r.table_name for r in store.tables().collect()] == ["powers"]
     store.drop("powers")
     assert store.tables().count() == 0
