@@ -109,11 +109,13 @@ def league_members(degrees: DataFrame, league: DataFrame) -> DataFrame:
 def popularity_league(degrees: DataFrame, league: DataFrame) -> DataFrame:
     """Rank of each league member: members with strictly lower in-degree.
 
-    The ranking window sees only the league members, a side list of bounded size.
+    The ranks come from the number of members per in-degree, a much shorter list.
     """
     members = league_members(degrees, league)
-    w = Window.orderBy("in_degree")
-    return members.select("id", (F.rank().over(w) - 1).cast("bigint").alias("rank"))
+    lower = Window.orderBy("in_degree").rowsBetween(Window.unboundedPreceding, -1)
+    ranks = members.groupBy("in_degree").agg(F.count(F.lit(1)).alias("n")).select(
+        "in_degree", F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("rank"))
+    return members.join(ranks, "in_degree").select("id", "rank")
 
 
 def in_degree_quantiles(degrees: DataFrame, quantiles=(0.5, 0.9, 0.99),

@@ -2,12 +2,17 @@
 
 * ``word_totals``: ``groupBy(word).count()`` in update mode; the state store keeps one
   total per word and the partial aggregate absorbs hot words before the shuffle.
-* ``running_count``: one output row per occurrence carrying the running total, from
-  ``applyInPandasWithState``; each group's rows arrive as Arrow chunks and are
-  numbered chunk by chunk, so a hot word is never held whole in memory.
+* ``running_count``: one output row per occurrence carrying the running total.  Tasks count their
+  own lines first, the state of a word hands out a range of numbers for each count, and the
+  ranges are written out by all tasks, so a hot word is no burden to any of them.
+* ``run_word_totals`` logs the changed totals of every micro-batch and folds the log into a table of
+  all totals every ``FOLD_EVERY`` batches.
 * ``run_top_words``: after every micro-batch the changed totals are merged with the
   previous batch's top-N.  Totals only grow, so the new top-N is always among the old
   top-N and the changed words; no full state scan or complete-mode sort is needed.
+
+What a batch reads and writes does not grow with the number of batches before it.  Current results
+lie in two folders that take turns, so the last complete one is found without a listing.
 """
 
 from __future__ import annotations
@@ -15,12 +20,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
-from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from quarry.functions import text as T
+from quarry.streaming.sources import started
+
+#: Micro-batches between two foldings of the log of changes.
+FOLD_EVERY = 20
+#: Numbers of one word that one row stands for until they are written out.
+NUMBERS_PER_RANGE = 10_000
+CHANGES = "word string, count long"
+TOP = "position int, word string, count long"
 
 
 def sentence_words(lines: DataFrame, col: str = "value") -> DataFrame:
@@ -41,61 +55,110 @@ def word_totals(words: DataFrame) -> DataFrame:
 
 
 def running_count(words: DataFrame) -> DataFrame:
-    """``(word, count)`` for every occurrence: 1, 2, 3, ... per word, in arrival order.
+    """``(word, count)`` for every occurrence: 1, 2, 3, ... per word.
 
-    The state function is defined here so that it is shipped to the Python workers
-    by value and the package need not be installed on them.
+    The functions are defined here so that they are shipped to the Python workers by value and the
+    package need not be installed on them.
     """
-    def number_occurrences(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        seen = int(state.get[0]) if state.exists else 0
-        for chunk in chunks:
-            n = len(chunk)
-            if n:
-                yield pd.DataFrame({"word": [key[0]] * n,
-                                    "count": range(seen + 1, seen + n + 1)})
-                seen += n
-        state.update((seen,))
+    most = NUMBERS_PER_RANGE
+
+    def count_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(0).value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")],
+                                             ["word", "n"])
+
+    def hand_out_numbers(key, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        before = int(state.get[0]) if state.exists else 0
+        total = before + sum(int(part["n"].sum()) for part in parts)
+        state.update((total,))
+        starts = range(before + 1, total + 1, most)
+        yield pd.DataFrame({"word": key[0], "low": starts,
+                            "size": [min(most, total - s + 1) for s in starts]})
+
+    ranges = (words.select("word").mapInArrow(count_part, "word string, n long").groupBy("word")
+              .applyInPandasWithState(hand_out_numbers, "word string, low long, size long",
+                                      "seen long", "append", "NoTimeout")
+              .select("word", "low", (F.col("low") + F.col("size") - 1).alias("high")))
+    parts = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(parts).select("word", F.explode(F.sequence("low", "high"))
+                                            .alias("count"))
+
+
+def run_running_count(words: DataFrame, output_dir: str, checkpoint: str,
+                      every: str | None = None) -> StreamingQuery:
+    """Append the per-occurrence totals to a Parquet file sink (``every``: see ``started``)."""
+    return started(running_count(words).writeStream.outputMode("append").format("parquet")
+                   .option("path", output_dir).option("checkpointLocation", checkpoint), every)
+
+
+def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of a folder, none before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
-    return words.groupBy("word").applyInPandasWithState(
-        number_occurrences, "word string, count long", "seen long", "append", "NoTimeout")
 
+def _publish(rows: DataFrame, folder: str, number: int) -> None:
+    """Make ``rows`` the current version of ``folder``; the one before stays readable."""
+    rows.withColumn("version", F.lit(number)).write.mode("overwrite").parquet(
+        f"{folder}/slot={number % 2}")
 
-def _started(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
-    """Handle the input that is there and stop; with ``every``, go on at that interval.
 
-    The query returned for an interval such as ``"10 seconds"`` is running; the caller stops it.
-    """
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
+def _version(spark: SparkSession, folder: str, schema: str, number: int) -> DataFrame:
+    """Version ``number`` of ``folder``, without rows if it was never published."""
+    rows = _read(spark, f"{folder}/slot={number % 2}", f"{schema}, version int")
+    return rows.where(F.col("version") == number).drop("version")
 
 
-def run_running_count(words: DataFrame, output_dir: str, checkpoint: str,
-                      every: str | None = None) -> StreamingQuery:
-    """Append the per-occurrence totals to a Parquet file sink (``every``: see ``_started``)."""
-    return _started(running_count(words).writeStream.outputMode("append").format("parquet")
-                    .option("path", output_dir).option("checkpointLocation", checkpoint), every)
+def last_batch(spark: SparkSession, output_dir: str) -> int:
+    """Number of the last completed micro-batch, -1 before the first."""
+    done = [r["batch"] for slot in (0, 1) for r in
+            _read(spark, f"{output_dir.rstrip('/')}/done/slot={slot}", "batch long").collect()]
+    return max(done, default=-1)
+
+
+def _mark_done(spark: SparkSession, root: str, batch_id: int) -> None:
+    _publish(spark.createDataFrame([(batch_id,)], "batch long").coalesce(1), f"{root}/done", batch_id)
 
 
 def run_word_totals(words: DataFrame, output_dir: str, checkpoint: str,
-                    every: str | None = None) -> StreamingQuery:
-    """Write the changed totals of every micro-batch to ``<output_dir>/batch_id=<id>``.
+                    every: str | None = None, fold_every: int = FOLD_EVERY) -> StreamingQuery:
+    """Write the changed totals of every micro-batch to ``<output_dir>/changes/batch_id=<id>``.
 
-    A replayed batch overwrites its own folder, so the sink is exactly-once.
+    A replayed batch overwrites its own folder, so the sink is exactly-once.  Every ``fold_every``
+    batches the changes since the last time are folded into the table of all totals.
     """
+    root = output_dir.rstrip("/")
+
     def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={batch_id}")
+        spark = changed.sparkSession
+        changed.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            fold = batch_id // fold_every
+            _publish(_totals(spark, root, batch_id, fold_every, fold), f"{root}/totals", fold + 1)
+        _mark_done(spark, root, batch_id)
 
-    return _started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
-                    .option("checkpointLocation", checkpoint), every)
+    return started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
+                   .option("checkpointLocation", checkpoint), every)
 
 
-def final_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Latest total per word from the change batches (totals only grow)."""
-    changes = spark.read.schema("word string, count long, batch_id long").parquet(output_dir)
-    return changes.groupBy("word").agg(F.max("count").alias("count"))
+def _totals(spark: SparkSession, root: str, batch_id: int, fold_every: int, fold: int) -> DataFrame:
+    """Totals after ``batch_id``, from folding number ``fold`` and the changes since."""
+    rows = _version(spark, f"{root}/totals", CHANGES, fold)
+    later = [f"{root}/changes/batch_id={b}" for b in range(fold * fold_every, batch_id + 1)]
+    if later:
+        rows = rows.unionByName(spark.read.schema(CHANGES).parquet(*later))
+    return rows.groupBy("word").agg(F.max("count").alias("count"))
+
+
+def final_totals(spark: SparkSession, output_dir: str, fold_every: int = FOLD_EVERY) -> DataFrame:
+    """Latest total per word after the last completed micro-batch (``fold_every`` as it ran)."""
+    batch_id = last_batch(spark, output_dir)
+    return _totals(spark, output_dir.rstrip("/"), batch_id, fold_every, (batch_id + 1) // fold_every)
 
 
 def report_line(top: DataFrame) -> DataFrame:
@@ -118,57 +181,33 @@ def run_top_words(words: DataFrame, output_dir: str, checkpoint: str, n: int = 1
                   every: str | None = None) -> StreamingQuery:
     """Keep the running top-``n`` and its report line current after every micro-batch.
 
-    ``<output_dir>/top/batch_id=<id>`` and ``<output_dir>/report/batch_id=<id>`` hold
-    the top list and report after each batch; changed totals go to ``totals``.
+    ``<output_dir>/changes/batch_id=<id>`` and ``<output_dir>/report/batch_id=<id>`` log the changed
+    totals and the report line of each batch; ``final_top`` reads the current list.
     """
     root = output_dir.rstrip("/")
 
     def write_batch(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
-        totals = f"{root}/totals/batch_id={batch_id}"
-        changed.write.mode("overwrite").parquet(totals)
+        changes = f"{root}/changes/batch_id={batch_id}"
+        changed.write.mode("overwrite").parquet(changes)
         # read back, because a second use of ``changed`` would run the whole batch again
-        candidates = spark.read.schema(changed.schema).parquet(totals).select("word", "count")
-        previous = _previous_top(spark, f"{root}/top", batch_id)
-        if previous is not None:
-            candidates = candidates.unionByName(previous.select("word", "count"))
+        candidates = spark.read.schema(CHANGES).parquet(changes).unionByName(
+            _version(spark, f"{root}/top", TOP, batch_id - 1).select("word", "count"))
         merged = candidates.groupBy("word").agg(F.max("count").alias("count"))
-        top = _ranked(merged, n)
-        top.write.mode("overwrite").parquet(f"{root}/top/batch_id={batch_id}")
-        stored = spark.read.parquet(f"{root}/top/batch_id={batch_id}")
-        report_line(stored).write.mode("overwrite").parquet(f"{root}/report/batch_id={batch_id}")
-
-    return _started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
-                    .option("checkpointLocation", checkpoint), every)
-
-
-def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
-def _previous_top(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    earlier = [b for b in _batch_ids(spark, folder) if b < batch_id]
-    if not earlier:
-        return None
-    return spark.read.parquet(f"{folder}/batch_id={earlier[-1]}")
+        _publish(_ranked(merged, n), f"{root}/top", batch_id)
+        report_line(_version(spark, f"{root}/top", TOP, batch_id)).write.mode("overwrite").parquet(
+            f"{root}/report/batch_id={batch_id}")
+        _mark_done(spark, root, batch_id)
+
+    return started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
+                   .option("checkpointLocation", checkpoint), every)
 
 
 def final_top(spark: SparkSession, output_dir: str, what: str = "top") -> DataFrame:
-    """The top list (or report) written after the last completed batch."""
-    ids = _batch_ids(spark, f"{output_dir.rstrip('/')}/{what}")
-    if not ids:
-        schema = ("position int, word string, count long" if what == "top" else "report string")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{output_dir.rstrip('/')}/{what}/batch_id={ids[-1]}")
+    """The top list (or report) after the last completed batch."""
+    batch_id, root = last_batch(spark, output_dir), output_dir.rstrip("/")
+    if what == "top":
+        return _version(spark, f"{root}/top", TOP, batch_id)
+    if batch_id < 0:
+        return spark.createDataFrame([], "report string")
+    return spark.read.schema("report string").parquet(f"{root}/report/batch_id={batch_id}")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.query import StreamingQuery
+from pyspark.sql.streaming.readwriter import DataStreamWriter
 
 from quarry.core import ordered_positions
 
@@ -36,14 +38,25 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     return reader.schema(STREAM_LINE_SCHEMA).parquet(folder)
 
 
-def run_line_stream(stream: DataFrame, output_dir: str, checkpoint: str):
-    """Deliver every line to a Parquet file sink once, then stop when input is drained."""
-    query = (stream.writeStream.format("parquet").option("path", output_dir)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+def started(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    """Handle the input that is there and stop; with ``every``, go on at that interval.
+
+    The query returned for an interval such as ``"10 seconds"`` is running; the caller stops it.
+    """
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     return query
 
 
+def run_line_stream(stream: DataFrame, output_dir: str, checkpoint: str,
+                    every: str | None = None) -> StreamingQuery:
+    """Deliver every line to a Parquet file sink once (``every``: see ``started``)."""
+    return started(stream.writeStream.format("parquet").option("path", output_dir)
+                   .option("checkpointLocation", checkpoint), every)
+
+
 def sentence_stream(spark: SparkSession, sentences: DataFrame, rows_per_second: int = 10,
                     seed: int = 0, source: str = "rate", rows_per_batch: int | None = None
                     ) -> DataFrame:
