@@ -28,9 +28,13 @@ from quarry.llm.textbytes import mix, utf8_blocks
 
 LENGTH = 200
 ANCHOR = 64
+#: Bytes whose anchors are looked for at a time; each takes some 50 bytes of memory.
+BLOCK_BYTES = 400_000
 #: Anchors and bytes that one task compares at a time, on average.
-ANCHORS_PER_TASK = 250_000
+ANCHORS_PER_TASK = 150_000
 SHARD_BYTES = 1_000_000
+#: An anchor is left out of the shards if this part of a shard would be its own.
+CROWDED = 16
 BYTE_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 FACTOR = 0x9E3779B97F4A7C15
 RANGES = "id bigint, first int, end int"
@@ -105,13 +109,13 @@ def _shared_anchors(docs: DataFrame, tasks: int) -> DataFrame:
         gathered, size = [], 0
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, _, data, edges in utf8_blocks(batch.column(1)):
+            for first, _, data, edges in utf8_blocks(batch.column(1), BLOCK_BYTES):
                 row, place, anchor, around = find_anchors(data, edges)
                 lengths = np.diff(edges)[row].astype(np.int32)
                 gathered.append((ids[first + row], place.astype(np.int32), lengths, anchor,
                                  around))
                 size += len(row)
-                if size > 2 * ANCHORS_PER_TASK:
+                if size > ANCHORS_PER_TASK:
                     columns = [np.concatenate(c) for c in zip(*gathered)]
                     yield _deal(columns, columns[3], tasks)
                     gathered, size = [], 0
@@ -250,8 +254,8 @@ def _compared(stretches: DataFrame, texts: DataFrame) -> DataFrame:
     """Repeated ranges among stretches that share an anchor but differ around it."""
     size = F.sum(F.col("end") - F.col("first"))
     crowded = stored(stretches.groupBy("anchor").agg(size.alias("size"))
-                     .where(F.col("size") > SHARD_BYTES // 4).select("anchor"), "crowded-anchors")
-    few = stretches.join(F.broadcast(crowded), "anchor", "left_anti")
+                     .where(F.col("size") > SHARD_BYTES // CROWDED).select("anchor"), "crowded-anchors")
+    few = stretches.join(crowded, "anchor", "left_anti")
     shards = max(1, math.ceil(few.agg(F.coalesce(size, F.lit(0))).first()[0] / SHARD_BYTES))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -269,7 +273,7 @@ def _compared(stretches: DataFrame, texts: DataFrame) -> DataFrame:
               .groupBy("shard").applyInArrow(lambda t: compare(t.drop(["shard"])), RANGES))
     if crowded.isEmpty():
         return ranges
-    many = stretches.join(F.broadcast(crowded), "anchor", "left_semi")
+    many = stretches.join(crowded, "anchor", "left_semi")
     return ranges.unionByName(_counted(stored(_pieces(many, texts), "crowded-pieces")))
 
 
