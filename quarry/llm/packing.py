@@ -14,6 +14,7 @@ there are, and give ranges of ranks.  Spark ranks the pieces and looks up their
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 #: How byte-level vocabularies split text before merging bytes.
 SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: The splitting pattern fails on much longer runs of white space than this; texts with such a run
+#: take a slower encoder.
+LONG_BLANKS = 100_000
 PIECES = ("id {id}, piece int, start bigint, length bigint, ids binary, part int, "
           "rank_in_part bigint")
 
@@ -43,6 +47,7 @@ def byte_level_encoder(tokenizer_json: str):
     The vocabulary is numbered in merge order, so it can be used as merge ranks directly.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     spec = json.loads(tokenizer_json)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -51,7 +56,15 @@ def byte_level_encoder(tokenizer_json: str):
              if token not in special}
     coder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks,
                               special_tokens=special)
-    return lambda text: coder.encode_to_numpy(text, allowed_special="all")
+    blanks = re.compile(r"\s{%d}" % LONG_BLANKS)
+
+    def encode(text: str) -> np.ndarray:
+        if len(text) >= LONG_BLANKS and blanks.search(text):
+            plain = Tokenizer.from_str(tokenizer_json)
+            return np.array(plain.encode(text, add_special_tokens=False).ids, np.uint32)
+        return coder.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int,
