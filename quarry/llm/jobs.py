@@ -36,10 +36,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Toxicity score of every document, learned from two thirds of the labels."""
+    """Toxicity score of every document, learned from a sample of two thirds of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull())
-    known = stored(docs.join(labels.select("doc_id", "toxic"), "doc_id"), "labelled-texts")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    known = stored(toxicity.labelled_texts(docs, labels), "labelled-texts")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(known))
     return scored.select("doc_id", held_out().alias("held_out"),
                          F.col("toxic_score").alias("score"),

@@ -2,8 +2,8 @@
 
 Each n-gram that a text contains counts with its naive Bayes log-count ratio: how much more
 often it occurs in toxic than in other documents.  Logistic regression then weighs these
-ratios.  The counts cover every labelled document; the weights are trained on a bounded sample
-(``PER_LABEL`` toxic documents and as many others).
+ratios.  The model is fitted on a bounded sample of the labelled documents: the ratios on about
+``COUNTED`` toxic documents and as many others, the weights on ``PER_LABEL`` of each.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.core import stored
 from quarry.llm.ngrams import Features, document_counts, fit_ftrl, training_rows
 
 FEATURES = Features(orders=(4, 5), bits=18)
+COUNTED = 20_000
 PER_LABEL = 3000
 SMOOTHING = 1.0
 
@@ -43,6 +45,23 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                   label_col: str = "toxic", per_label: int = COUNTED) -> DataFrame:
+    """``docs`` with their label, about ``per_label`` of each label 0 and 1, or all there are.
+
+    The sample is drawn from the short table of labels by a hash of the id, so it is repeatable, and
+    its bounded list of ids is sent to where the texts are read.  No text is shuffled.
+    """
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
+    sizes = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
+    # with a seed of its own, so that a further sample by the same id does not depend on this one
+    draw, chosen = F.pmod(F.xxhash64(F.lit("labelled"), id_col), F.lit(1 << 30)), F.lit(False)
+    for label, size in sizes.items():
+        share = int(min(1.0, per_label / size) * (1 << 30))
+        chosen = chosen | ((F.col(label_col) == label) & (draw < share))
+    return docs.drop(label_col).join(F.broadcast(known.where(chosen)), id_col)
+
+
 def fit_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> ToxicityModel:
     """Learn from all rows of ``docs`` whose ``label_col`` is 0 or 1; null texts are empty.
@@ -54,12 +73,11 @@ def fit_toxicity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sizes = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(FEATURES.size), -500.0)
-    counts = document_counts(known, FEATURES, text_col, label_col).toPandas()
-    share = []
-    for label in (0, 1):
+    counts, share = stored(document_counts(known, FEATURES, text_col, label_col), "ngrams"), []
+    for label in (0, 1):  # Arrow columns, at most one number per feature
+        own = counts.where(F.col("label") == str(label)).select("feature", "n").toArrow()
         n = np.zeros(FEATURES.size)
-        own = counts[counts["label"] == str(label)]
-        n[own["feature"].to_numpy(int)] = own["n"].to_numpy(float)
+        n[own["feature"].to_numpy()] = own["n"].to_numpy()
         share.append((n + SMOOTHING) / (sizes[label] + 2 * SMOOTHING))
     ratio = np.log(share[1] / share[0])
     sample = training_rows(known, FEATURES, text_col, F.col(label_col), F.col(id_col), PER_LABEL,
