@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.core import stored
@@ -95,12 +95,28 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: s
     whole and is dropped; documents without repeated runs are returned unchanged, null and empty
     texts included.  Ids must be unique integers.
     """
-    runs = (repeated_runs(docs, min_words, id_col, text_col).groupBy("id")
-            .agg(F.collect_set(F.struct("first_line", "last_line")).alias("__runs"))
+    order = Window.partitionBy("id").orderBy("first_line", "last_line")
+    before = F.max("last_line").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_line") > before + 1, F.lit(True)).cast("int")
+    joined = (repeated_runs(docs, min_words, id_col, text_col).distinct()
+              .withColumn("apart", apart).withColumn("run", F.sum("apart").over(order))
+              .groupBy("id", "run").agg(F.min("first_line").alias("first_line"),
+                                        F.max("last_line").alias("last_line")))
+    runs = (joined.groupBy("id").agg(
+                F.array_sort(F.collect_list(F.struct("first_line", "last_line"))).alias("__runs"))
             .withColumnRenamed("id", "__id"))
-    lines = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.exists(
-        "__runs", lambda r: (i >= r["first_line"]) & (i <= r["last_line"])))
-    text = F.when(F.col("__runs").isNull(), F.col(text_col)).otherwise(F.array_join(lines, "\n"))
+
+    def outside_runs(lines: Column) -> Column:
+        def between(i: Column) -> Column:
+            """The lines after run ``i - 1`` and before run ``i``."""
+            first = F.coalesce(F.get("__runs", i - 1)["last_line"] + 1, F.lit(0))
+            end = F.coalesce(F.get("__runs", i)["first_line"], F.size(lines))
+            return F.slice(lines, first + 1, end - first)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size("__runs")), between))
+
+    kept = F.transform(F.array(F.split(text_col, "\n")), outside_runs)[0]  # splits once
+    text = F.when(F.col("__runs").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
     return (docs.join(runs, F.col(id_col).cast("bigint") == F.col("__id"), "left")
             .withColumn(text_col, text)
             .where(F.col("__runs").isNull() | F.col(text_col).rlike(r"\S"))

@@ -23,6 +23,8 @@ KNOWN = (
 #: Unbroken strings that are long enough to hold a secret.
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Matches of a text that are handled as a group, so that the work hardly grows faster than they do.
+GROUP = 250
 #: Character classes in the order they are tried: pattern of the whole string, least bits.
 CLASSES = (
     (r"^[0-9A-Fa-f]+$", 3.0),
@@ -48,13 +50,30 @@ def _located(text: str, found: str, pattern: str) -> Column:
     between = F.transform(F.split(F.col(text), pattern, -1), F.length)
     steps = F.zip_with(F.slice(between, 1, F.size(found)), F.col(found),
                        lambda gap, part: F.struct(gap.alias("gap"), part.alias("part")))
-    start = F.struct(F.lit(0).alias("at"),
-                     F.array().cast("array<struct<start:int,part:string>>").alias("out"))
-    walk = F.aggregate(steps, start, lambda a, x: F.struct(
-        (a["at"] + x["gap"] + F.length(x["part"])).alias("at"),
-        F.concat(a["out"], F.array(F.struct((a["at"] + x["gap"]).alias("start"),
-                                            x["part"].alias("part")))).alias("out")))
-    return F.when(F.size(found) > 0, walk["out"]).otherwise(start["out"])
+    none = F.array().cast("array<struct<start:int,part:string>>")
+    start = F.struct(F.lit(0).alias("at"), none.alias("out"))
+    groups = F.transform(_groups_of(steps), lambda group: F.aggregate(
+        group, start, lambda a, x: F.struct(
+            (a["at"] + x["gap"] + F.length(x["part"])).alias("at"),
+            F.concat(a["out"], F.array(F.struct((a["at"] + x["gap"]).alias("start"),
+                                                x["part"].alias("part")))).alias("out"))))
+    placed = F.aggregate(
+        groups, F.struct(F.lit(0).alias("at"), F.array(none).alias("out")),
+        lambda a, group: F.struct((a["at"] + group["at"]).alias("at"), F.concat(
+            a["out"], F.array(F.transform(group["out"], lambda x: F.struct(
+                (x["start"] + a["at"]).alias("start"), x["part"].alias("part"))))).alias("out")),
+        lambda a: F.flatten(a["out"]))
+    return F.when(F.size(found) > 0, placed).otherwise(none)
+
+
+def _groups_of(items: Column) -> Column:
+    """``items`` in groups of ``GROUP``; steps that look at all items look at groups first."""
+    def groups(every: Column) -> Column:
+        last = F.floor((F.size(every) - 1) / GROUP).cast("int")
+        return F.transform(F.sequence(F.lit(0), last),
+                           lambda i: F.slice(every, i * GROUP + 1, F.lit(GROUP)))
+
+    return F.transform(F.array(items), groups)[0]  # evaluates ``items`` once
 
 
 def _most_bits(text: Column, window: int) -> Column:
@@ -93,10 +112,10 @@ def _looks_random(text: Column) -> Column:
     return F.when(bits.isNull() | allowed, False).otherwise(_most_bits(text, WINDOW) >= bits)
 
 
-def _uncovered(m: Column, known: str) -> Column:
+def _uncovered(m: Column, known: Column) -> Column:
     """The parts of the match ``m`` that no span in ``known`` covers, located like ``m``.
 
-    ``known`` is sorted by start.
+    ``known`` holds groups of spans, ``low`` to ``high``, sorted by start.
     """
     end = m["start"] + F.length(m["part"])
 
@@ -111,13 +130,18 @@ def _uncovered(m: Column, known: str) -> Column:
 
     start = F.struct(m["start"].alias("at"),
                      F.array().cast("array<struct<start:int,part:string>>").alias("out"))
-    touching = F.filter(known, lambda k: (k["start"] < end) & (k["end"] > m["start"]))
+    near = F.filter(known, lambda g: (g["low"] < end) & (g["high"] > m["start"]))
+    touching = F.filter(F.flatten(F.transform(near, lambda g: g["spans"])),
+                        lambda k: (k["start"] < end) & (k["end"] > m["start"]))
     return F.aggregate(touching, start, step, lambda a: F.when(
         a["at"] < end, F.concat(a["out"], part(a["at"], end))).otherwise(a["out"]))
 
 
-def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``secret_spans``: array of ``(start, rank, end, kind)``.
+def find_secrets(docs: DataFrame, text_col: str = "text",
+                 spans_col: str = "secret_spans") -> DataFrame:
+    """``docs`` with a column ``spans_col``: array of ``(start, rank, end, kind)``.
+
+    An existing column of that name is replaced.
 
     Positions count characters, the end is exclusive, and spans are sorted by start, then by
     kind as listed in ``KINDS`` (``rank``).  Where a known form covers part of an unbroken string,
@@ -141,17 +165,23 @@ def find_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     known = [spans(kind, long_enough(*form)) for kind, *form in KNOWN]
     out = out.withColumn("__known", F.array_sort(F.concat(*known)))
-    out = out.withColumn("__entropy", F.flatten(F.transform(
-        "__entropy", lambda m: _uncovered(m, "__known"))))
+    groups = F.transform(_groups_of(F.col("__known")), lambda g: F.struct(
+        F.get(g, F.lit(0))["start"].alias("low"),
+        F.array_max(F.transform(g, lambda s: s["end"])).alias("high"), g.alias("spans")))
+    groups = F.when(F.size("__known") > 0, groups).otherwise(F.filter(groups, lambda g: F.lit(False)))
+    # ``groups`` is an element of an array here, so that it is not worked out again for each string
+    out = out.withColumn("__entropy", F.transform(F.array(groups), lambda known: F.flatten(
+        F.transform("__entropy", lambda m: _uncovered(m, known))))[0])
     free = spans("entropy", lambda m: _looks_random(m["part"]))
-    return (out.withColumn("secret_spans", F.array_sort(F.concat("__known", free)))
+    return (out.withColumn(spans_col, F.array_sort(F.concat("__known", free)))
             .drop("__known", text, *[f"__{k}" for k, _ in patterns]))
 
 
-def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
+def redact(found: DataFrame, text_col: str = "text",
+           spans_col: str = "secret_spans") -> DataFrame:
     """Replace every span that ``find_secrets`` listed by ``[REDACTED]``; the rest stays.
 
-    Overlapping spans are replaced as one.  ``secret_spans`` is dropped.
+    Overlapping spans are replaced as one.  ``spans_col`` is dropped.
     """
     text = F.col(text_col)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
@@ -163,8 +193,8 @@ def redact(found: DataFrame, text_col: str = "text") -> DataFrame:
                         .otherwise(F.concat(a["out"], F.array(gap, F.lit(REPLACEMENT))))
                         .alias("out"))
 
-    clean = F.aggregate("secret_spans", start, step,
+    clean = F.aggregate(spans_col, start, step,
                         lambda a: F.concat(F.array_join(a["out"], ""),
                                            F.substring(text, a["at"] + 1, F.length(text))))
-    return found.withColumn(text_col, F.when(F.size("secret_spans") > 0, clean).otherwise(text)
-                            ).drop("secret_spans")
+    return found.withColumn(text_col, F.when(F.size(spans_col) > 0, clean).otherwise(text)).drop(
+        spans_col)
