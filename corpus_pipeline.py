@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept.  All but the last return the columns
-of the documents table.
+of the documents table, extra ones unchanged.
+
+Ids must be unique.  Null and empty texts have no language, so the first stage drops them; the others
+let them pass.  Of equal texts one stays.  A stage without documents returns none.
 """
 
 from __future__ import annotations
@@ -37,7 +40,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets in the texts by a placeholder; every document stays."""
-    return _counted(secret_scan.redact(secret_scan.find_secrets(docs))).select(*docs.columns)
+    found = secret_scan.find_secrets(docs, spans_col="__secrets")
+    return _counted(secret_scan.redact(found, spans_col="__secrets")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
