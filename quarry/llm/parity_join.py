@@ -25,10 +25,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.core import stored
+from quarry.core import ordered_positions, stored
 from quarry.llm.shared import possibly_listed
 from quarry.llm.textbytes import mix, utf8_blocks
 from quarry.operators.graph import connected_components
@@ -253,9 +253,10 @@ def _dealt(gathered: list[tuple[np.ndarray, np.ndarray]], tasks: int) -> pa.Reco
 
 def _tiles(families: DataFrame, percent: int) -> DataFrame:
     """``id, component, low, high``: the pairs of blocks in which each document takes part."""
-    place = F.row_number().over(Window.partitionBy("component").orderBy("n_shingles", "id"))
-    placed = stored(families.withColumn(
-        "block", F.floor((place - 1) / BLOCK_DOCUMENTS).cast("int")), "families")
+    ordered = stored(ordered_positions(families, ["component", "n_shingles", "id"], "place"), "ordered")
+    opening = ordered.groupBy("component").agg(F.min("place").alias("opening"))
+    placed = stored(ordered.join(opening, "component").select(*families.columns, F.floor(
+        (F.col("place") - F.col("opening")) / BLOCK_DOCUMENTS).cast("int").alias("block")), "families")
     blocks = placed.groupBy("component", "block").agg(
         F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     low = blocks.select("component", F.col("block").alias("low"), "most")
