@@ -64,3 +64,23 @@ def select_columns(df: DataFrame, columns: list[str]) -> DataFrame:
 def fresh_location(root: str, database: str, table: str) -> str:
     """A location no earlier run has used, under ``root``."""
     return f"{root.rstrip('/')}/{database}.db/{table}-{uuid.uuid4().hex[:12]}"
+
+
+def column_profile(rows: DataFrame, table: str) -> DataFrame:
+    """One row per text column: nulls, empty texts, numbers, longest value and distinct values.
+
+    Everything comes from one scan.  The distinct values are estimated (HyperLogLog++ with a relative
+    error of 1 %), the other figures are exact.  A number has digits, at most one point and at most a
+    minus sign in front.
+    """
+    number = r"^-?(?=\.?[0-9])[0-9]*\.?[0-9]*\z"
+    figures = [F.struct(
+        F.lit(name).alias("column_name"), F.lit(at).alias("position"),
+        F.count(F.lit(1)).alias("row_count"), F.count_if(F.isnull(name)).alias("nulls"),
+        F.count_if(F.col(name) == "").alias("empties"),
+        F.count_if(F.col(name).rlike(number)).alias("numbers"),
+        F.max(F.char_length(name)).alias("max_length"),
+        F.approx_count_distinct(name, 0.01).alias("distinct_values"))
+        for at, name in enumerate(rows.columns, 1)]
+    return rows.agg(F.array(*figures).alias("columns")).select(
+        F.lit(table).alias("table_name"), F.inline("columns"))

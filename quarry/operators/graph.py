@@ -10,7 +10,7 @@ hub vertices are split by adaptive skew-join handling.
 Shortest paths contract chains of vertices by pointer doubling and relax distances on what
 is left, so the number of rounds does not grow with the length of a chain.
 
-PageRank repeats one join and one aggregate until a bound on the remaining error is small enough.
+PageRank repeats one join and one aggregate until a bound on the error of every rank is small enough.
 
 Every round's result is stored under the session's reliable checkpoint folder, which
 cuts the lineage and lets a lost executor be recovered from stored state.
@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from quarry.core import stored
 
 UNREACHABLE = 2147483647
+#: Rounds of PageRank between two stored results.
+ROUNDS_PER_JOB = 8
 
 
 def adjacency_edges(adjacency: DataFrame, id_col: str = "vertex_id",
@@ -188,31 +190,30 @@ def pagerank(pages: DataFrame, links: DataFrame, damping: float = 0.85,
     A step follows a random link of the page with probability ``damping``; repeated links count each
     time.  Otherwise, and from pages without links, it goes to any page.  The ranks add up to 1.
 
-    A round changes the ranks by some amount in all, and all later rounds together change them by at
-    most ``damping / (1 - damping)`` times that.  Rounds end when this is less than ``accuracy``
-    times the smallest rank a page can have, or when rounding keeps the changes from falling.
+    Steps to any page favour none, so they only scale all ranks alike.  Each round therefore gives
+    every page a weight of 1 plus what its links pass on, and the weights are divided by their sum at
+    the end.  If no weight changes by more than ``e`` in a round, all weights lie within a fraction
+    ``e`` of the solution, because each is at least 1.  Rounds end when this, or the rounding of
+    numbers, keeps every rank within ``accuracy``.
+    Several rounds run in one job, which shuffles the links once for all of them.
     """
-    number = pages.count()
-    if not number:
-        return pages.select("id", F.lit(0.0).alias("rank"))
+    leaving = links.groupBy("src").agg(F.count(F.lit(1)).alias("all"))
     repeats = links.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-    leaving = stored(links.groupBy("src").agg(F.count(F.lit(1)).alias("all")), "leaving")
-    roads = stored(repeats.join(leaving, "src").select(
-        "src", "dst", (F.col("n") / F.col("all")).alias("share")), "shares")
-    ranks = stored(pages.join(leaving, pages["id"] == leaving["src"], "left").select(
-        "id", F.lit(1 / number).alias("rank"), F.col("src").isNull().alias("dead_end")), "ranks")
-    smallest = (1 - damping) / number
-    stranded = ranks.where("dead_end").count() / number
-    change, before = 4.0, 5.0  # no round changes the ranks by more than 2 in all
-    while change * damping / (1 - damping) > accuracy * smallest and change < before:
-        passed = roads.join(ranks, roads["src"] == ranks["id"]).select(
-            F.col("dst").alias("id"), (F.col("rank") * F.col("share")).alias("got"),
-            F.lit(None).cast("double").alias("old"), F.lit(None).cast("boolean").alias("dead_end"))
-        own = ranks.select("id", F.lit(0.0).alias("got"), F.col("rank").alias("old"), "dead_end")
-        new = (F.sum("got") * damping + (smallest + damping * stranded / number)).alias("rank")
-        ranks = stored(passed.unionByName(own).groupBy("id").agg(
-            new, F.max("old").alias("old"), F.max("dead_end").alias("dead_end")), "ranks")
-        before, (change, stranded) = change, ranks.agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))),
-            F.coalesce(F.sum(F.when(F.col("dead_end"), F.col("rank"))), F.lit(0.0))).first()
-    return ranks.select("id", "rank")
+    shares = repeats.join(leaving, "src").select(
+        "src", "dst", (F.col("n") / F.col("all") * damping).alias("share"), F.lit(False).alias("own"))
+    itself = pages.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("share"),
+                          F.lit(True).alias("own"))  # keeps pages that no link points to
+    roads = stored(shares.unionByName(itself), "shares")
+    weights = pages.select("id", F.lit(1.0).alias("weight"))
+    change, total = 1.0, 0.0
+    while change > max(accuracy / 3, 1e-15 * total):
+        for _ in range(ROUNDS_PER_JOB):
+            weights = (roads.join(weights.select(F.col("id").alias("src"), "weight"), "src")
+                       .groupBy(F.col("dst").alias("id")).agg(
+                           (F.sum(F.col("weight") * F.col("share")) + 1).alias("weight"),
+                           F.max(F.when(F.col("own"), F.col("weight"))).alias("old")))
+        weights = stored(weights, "weights")
+        change, total = weights.agg(
+            F.coalesce(F.max(F.abs(F.col("weight") - F.col("old"))), F.lit(0.0)),
+            F.coalesce(F.sum("weight"), F.lit(0.0))).first()
+    return weights.select("id", (F.col("weight") / total).alias("rank"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.core import stored
@@ -74,3 +74,36 @@ def usage_report(calls: DataFrame) -> DataFrame:
               for c in ("rec_date", "call_type")],
             "calls", "subscribers", "duration", "bytes", "amount"))
     return functools.reduce(DataFrame.unionByName, parts)
+
+
+def readable_day(col: str) -> Column:
+    """The date in a text of eight digits ``yyyyMMdd``; null for others and for days that don't exist."""
+    dashed = F.regexp_replace(col, r"^([0-9]{4})([0-9]{2})([0-9]{2})\z", "$1-$2-$3")
+    return F.when(F.col(col).rlike(r"^[0-9]{8}\z"), dashed.try_cast("date"))
+
+
+def recharge_periods(calls: DataFrame, recharges: DataFrame) -> DataFrame:
+    """Calls and charges of each phone from one recharge day to the day before the next.
+
+    The last period of a phone has no end.  Calls before its first recharge, and rows without a readable
+    phone number or day, are left out.  Rows are added up per phone and day first, so the windows
+    see a phone at most once a day, however many calls it makes.
+    """
+    def daily(rows: DataFrame, kind: str) -> DataFrame:
+        return rows.where(is_phone()).select(
+            "phone_number", readable_day("rec_date").alias("day"), F.lit(1).alias(f"{kind}s"),
+            readable_amount("amount").alias(f"{kind}_amount"))
+
+    sums = ["recharges", "recharge_amount", "calls", "call_amount"]
+    days = (daily(calls, "call").unionByName(daily(recharges, "recharge"), allowMissingColumns=True)
+            .where("day is not null").groupBy("phone_number", "day")
+            .agg(*[F.sum(c).alias(c) for c in sums]))
+    phone = Window.partitionBy("phone_number")
+    latest = F.max(F.when(F.col("recharges") > 0, F.col("day"))).over(phone.orderBy("day"))
+    periods = (days.withColumn("recharged_on", latest).where("recharged_on is not null")
+               .groupBy("phone_number", "recharged_on")
+               .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]))
+    return periods.select(
+        "phone_number", "recharged_on", "recharges", "recharge_amount",
+        F.lead("recharged_on").over(phone.orderBy("recharged_on")).alias("next_recharge_on"),
+        "calls", "call_amount")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.core import stored
 from quarry.functions import text as T
 
 # ---------------------------------------------------------------- tokenizers
@@ -145,3 +146,24 @@ def frequent_words(counts: DataFrame, share: float = 0.01) -> DataFrame:
     total = counts.select(F.sum("count")).scalar()
     return (counts.where(F.col("count") >= F.lit(share) * total)
             .select("word", F.col("count").cast("double").alias("est_count")))
+
+
+# ---------------------------------------------------------------- search
+
+
+def search_index(lines: DataFrame, delimiters: str, stopwords: DataFrame,
+                 col: str = "value") -> DataFrame:
+    """``word, line_no, occurrences, weight``: the lines that hold each word.
+
+    ``weight`` is the number of occurrences times ``ln(lines / lines with the word)``, so words that
+    most lines hold count little.  Stop words and empty words are left out.  The list is stored once,
+    so that the join with the line counts can split the rows of a very frequent word.
+    """
+    words = tokenize_delimited(lines, delimiters, col).where("word != ''")
+    found = stored(remove_stopwords(words, stopwords).groupBy("word", "line_no").agg(
+        F.count(F.lit(1)).alias("occurrences")), "postings")
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    rarity = F.log(F.lit(float(lines.count())) / F.col("holding"))
+    return found.join(spread, "word").select(
+        "word", F.col("line_no").cast("bigint").alias("line_no"), "occurrences",
+        (F.col("occurrences") * rarity).alias("weight"))

@@ -9,7 +9,8 @@ all writes does not overload one task.
 ``WideStore`` adds table lifecycle on top of a root folder: tables are created with
 fixed families, writes are validated and appended idempotently (by ``put_id``), and a
 drop is recorded as an event.  Each creation starts a new generation folder, so a
-table created again after a drop starts empty.  Nothing is ever deleted in place.
+table created again after a drop starts empty.  Compaction copies the current cells to a
+fresh folder, from which all later reads are served.  Nothing is ever deleted in place.
 """
 
 from __future__ import annotations
@@ -135,7 +136,8 @@ class WideStore:
 
     Layout: ``<root>/tables`` holds create and drop events; ``<root>/cells/generation=g``
     holds the accepted writes of one table generation; ``<root>/rejected`` holds the
-    rejected writes with their reasons.
+    rejected writes with their reasons.  After a compaction the folder last named in
+    ``<root>/compactions`` takes the place of ``cells``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -199,7 +201,8 @@ class WideStore:
                     .join(gens, "table_name"))
         known = self._stored_cells().select("generation", "put_id")
         new = accepted.join(known, ["generation", "put_id"], "left_anti")
-        new.write.mode("append").partitionBy("generation").parquet(f"{self.root}/cells")
+        new.write.mode("append").partitionBy("generation").parquet(
+            f"{self.root}/{self._cell_folder()}")
         rejected = checked.where(F.col("reason").isNotNull()).select("put_id", "table_name",
                                                                       "reason")
         logged = self._read("rejected", rejected.schema)
@@ -209,10 +212,38 @@ class WideStore:
 
     def _stored_cells(self) -> DataFrame:
         schema = T.StructType(PUT_SCHEMA.fields + [T.StructField("generation", T.StringType())])
-        return self._read("cells", schema)
+        return self._read(self._cell_folder(), schema)
+
+    def _cell_folder(self) -> str:
+        latest = self._read("compactions", "folder string, at bigint").agg(
+            F.max_by("folder", "at")).first()[0]
+        return latest or "cells"
+
+    def _live_writes(self) -> DataFrame:
+        """The stored writes of every existing table."""
+        gens = F.broadcast(self.tables().select("table_name", "generation"))
+        return self._stored_cells().join(gens, ["table_name", "generation"], "left_semi")
+
+    def compact(self) -> DataFrame:
+        """Keep only the current write of every cell; returns the writes per family before and after.
+
+        The writes that stay are copied to a fresh folder, and one last small write makes it the one in
+        use.  A run that fails earlier changes nothing.  No other job may write cells meanwhile.  The
+        folder used before is no longer read and can be removed once no reader needs it.
+        """
+        writes = self._live_writes()
+        kept = writes.groupBy(*CELL_KEY).agg(F.max_by(
+            F.struct("put_id", "batch_id", "value", "version", "generation"),
+            F.struct("version", "put_id")).alias("w")).select(*CELL_KEY, "w.*")
+        folder = f"cells-{uuid.uuid4().hex}"
+        kept.select(writes.columns).write.partitionBy("generation").parquet(f"{self.root}/{folder}")
+        (self.spark.createDataFrame([(folder, time.time_ns())], "folder string, at bigint")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/compactions"))
+        both = writes.select("table_name", "family", F.lit(True).alias("old")).unionByName(
+            self._live_writes().select("table_name", "family", F.lit(False).alias("old")))
+        return both.groupBy("table_name", "family").agg(
+            F.count_if("old").alias("writes_before"), F.count_if(~F.col("old")).alias("writes_after"))
 
     def cells(self) -> DataFrame:
         """Current cells of every existing table."""
-        gens = F.broadcast(self.tables().select("table_name", "generation"))
-        live = self._stored_cells().join(gens, ["table_name", "generation"], "left_semi")
-        return current_cells(live)
+        return current_cells(self._live_writes())

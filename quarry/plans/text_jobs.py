@@ -118,6 +118,12 @@ def approx_frequent_title_words(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.frequent_words(title_counts(spark, data_dir), 0.01)
 
 
+def title_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title lines that hold each non-stop word, rare words weighted higher."""
+    return ops.search_index(_titles(spark, data_dir), _delimiters(spark, data_dir),
+                            _stopwords(spark, data_dir))
+
+
 # ------------------------------------------------------------------ jobs with outputs
 
 
@@ -143,6 +149,16 @@ def run_top_titles(spark: SparkSession, data_dir: str, output_dir: str,
     return top
 
 
+def run_title_search_index(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    """Write the index to a new folder in word order.
+
+    A filter on ``word`` then reads only the files and row groups whose range holds that word.
+    """
+    order = ["word", "line_no"]
+    (title_search_index(spark, data_dir).repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.parquet(output_dir))
+
+
 # ------------------------------------------------------------------ stream lines in batch
 
 

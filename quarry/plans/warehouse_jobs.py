@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,6 +128,20 @@ def call_usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.usage_report(read_table(spark, data_dir, "call_details"))
 
 
+def recharge_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each recharge goes: calls and charges up to the next one."""
+    tables = table_rows(spark, data_dir)
+    return statements.recharge_periods(tables["call_detail_records"], tables["recharge_details"])
+
+
+def warehouse_column_profile(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What the columns of all loaded tables hold, to see gaps and columns that could get a type."""
+    run_load_warehouse(spark, data_dir, root)
+    tables = sorted(t.name for t in spark.catalog.listTables(DATABASE) if not t.isTemporary)
+    return functools.reduce(DataFrame.unionByName, [
+        catalog.column_profile(spark.table(f"{DATABASE}.{t}"), t) for t in tables])
+
+
 def ingest_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines of every tab-separated file under Website/, with folder and path."""
     return delimited.tree_rows(_landing(spark, data_dir), TREE_ROOT)

@@ -87,6 +87,13 @@ def wide_list_tables(spark: SparkSession, data_dir: str, root: str | None = None
     return store.tables().select("table_name", F.array_sort("families").alias("families"))
 
 
+def wide_compact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Apply every write, then remove overwritten values; writes per family before and after."""
+    store = _store_with_tables(spark, root, list(DECLARED_FAMILIES))
+    store.put(_puts(spark, data_dir))
+    return store.compact()
+
+
 def powers_table_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Create powers, write its cells, read a row and a column, scan it, then drop it.
 
