@@ -10,9 +10,6 @@
 * ``run_top_words``: after every micro-batch the changed totals are merged with the
   previous batch's top-N.  Totals only grow, so the new top-N is always among the old
   top-N and the changed words; no full state scan or complete-mode sort is needed.
-
-What a batch reads and writes does not grow with the number of batches before it.  Current results
-lie in two folders that take turns, so the last complete one is found without a listing.
 """
 
 from __future__ import annotations
@@ -21,12 +18,12 @@ from collections.abc import Iterator
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.query import StreamingQuery
 
 from quarry.functions import text as T
+from quarry.streaming.changelog import FoldedTotals, last_batch, mark_done, publish, version
 from quarry.streaming.sources import started
 
 #: Micro-batches between two foldings of the log of changes.
@@ -37,15 +34,18 @@ CHANGES = "word string, count long"
 TOP = "position int, word string, count long"
 
 
-def sentence_words(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Words of each line, split on runs of whitespace, digits and punctuation."""
-    return lines.select(F.explode(T.sentence_tokens(F.col(col))).alias("word"))
+def sentence_words(lines: DataFrame, col: str = "value", *keep: str) -> DataFrame:
+    """Words of each line, split on runs of whitespace, digits and punctuation.
+
+    Every word carries the columns ``keep`` of its line.
+    """
+    return lines.select(*keep, F.explode(T.sentence_tokens(F.col(col))).alias("word"))
 
 
 def normalized_words(words: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Lower-cased words without the entries of a (static, size-checked) stop list."""
     stop = stopwords.select(F.col("item").alias("__stop")).distinct()
-    lowered = words.select(F.lower("word").alias("word"))
+    lowered = words.withColumn("word", F.lower("word"))
     return lowered.join(stop, lowered["word"] == stop["__stop"], "left_anti")
 
 
@@ -92,37 +92,9 @@ def run_running_count(words: DataFrame, output_dir: str, checkpoint: str,
                    .option("path", output_dir).option("checkpointLocation", checkpoint), every)
 
 
-def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of a folder, none before its first write."""
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
-def _publish(rows: DataFrame, folder: str, number: int) -> None:
-    """Make ``rows`` the current version of ``folder``; the one before stays readable."""
-    rows.withColumn("version", F.lit(number)).write.mode("overwrite").parquet(
-        f"{folder}/slot={number % 2}")
-
-
-def _version(spark: SparkSession, folder: str, schema: str, number: int) -> DataFrame:
-    """Version ``number`` of ``folder``, without rows if it was never published."""
-    rows = _read(spark, f"{folder}/slot={number % 2}", f"{schema}, version int")
-    return rows.where(F.col("version") == number).drop("version")
-
-
-def last_batch(spark: SparkSession, output_dir: str) -> int:
-    """Number of the last completed micro-batch, -1 before the first."""
-    done = [r["batch"] for slot in (0, 1) for r in
-            _read(spark, f"{output_dir.rstrip('/')}/done/slot={slot}", "batch long").collect()]
-    return max(done, default=-1)
-
-
-def _mark_done(spark: SparkSession, root: str, batch_id: int) -> None:
-    _publish(spark.createDataFrame([(batch_id,)], "batch long").coalesce(1), f"{root}/done", batch_id)
+def _word_totals_log(fold_every: int) -> FoldedTotals:
+    """Changes carry the whole total of a word, and totals only grow."""
+    return FoldedTotals({"word": "string"}, F.max, fold_every)
 
 
 def run_word_totals(words: DataFrame, output_dir: str, checkpoint: str,
@@ -132,33 +104,15 @@ def run_word_totals(words: DataFrame, output_dir: str, checkpoint: str,
     A replayed batch overwrites its own folder, so the sink is exactly-once.  Every ``fold_every``
     batches the changes since the last time are folded into the table of all totals.
     """
-    root = output_dir.rstrip("/")
-
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        changed.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-        if (batch_id + 1) % fold_every == 0:
-            fold = batch_id // fold_every
-            _publish(_totals(spark, root, batch_id, fold_every, fold), f"{root}/totals", fold + 1)
-        _mark_done(spark, root, batch_id)
-
-    return started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
+    log, root = _word_totals_log(fold_every), output_dir.rstrip("/")
+    return started(word_totals(words).writeStream.outputMode("update")
+                   .foreachBatch(lambda changed, batch_id: log.write(changed, root, batch_id))
                    .option("checkpointLocation", checkpoint), every)
 
 
-def _totals(spark: SparkSession, root: str, batch_id: int, fold_every: int, fold: int) -> DataFrame:
-    """Totals after ``batch_id``, from folding number ``fold`` and the changes since."""
-    rows = _version(spark, f"{root}/totals", CHANGES, fold)
-    later = [f"{root}/changes/batch_id={b}" for b in range(fold * fold_every, batch_id + 1)]
-    if later:
-        rows = rows.unionByName(spark.read.schema(CHANGES).parquet(*later))
-    return rows.groupBy("word").agg(F.max("count").alias("count"))
-
-
 def final_totals(spark: SparkSession, output_dir: str, fold_every: int = FOLD_EVERY) -> DataFrame:
     """Latest total per word after the last completed micro-batch (``fold_every`` as it ran)."""
-    batch_id = last_batch(spark, output_dir)
-    return _totals(spark, output_dir.rstrip("/"), batch_id, fold_every, (batch_id + 1) // fold_every)
+    return _word_totals_log(fold_every).current(spark, output_dir)
 
 
 def report_line(top: DataFrame) -> DataFrame:
@@ -192,12 +146,12 @@ def run_top_words(words: DataFrame, output_dir: str, checkpoint: str, n: int = 1
         changed.write.mode("overwrite").parquet(changes)
         # read back, because a second use of ``changed`` would run the whole batch again
         candidates = spark.read.schema(CHANGES).parquet(changes).unionByName(
-            _version(spark, f"{root}/top", TOP, batch_id - 1).select("word", "count"))
+            version(spark, f"{root}/top", TOP, batch_id - 1).select("word", "count"))
         merged = candidates.groupBy("word").agg(F.max("count").alias("count"))
-        _publish(_ranked(merged, n), f"{root}/top", batch_id)
-        report_line(_version(spark, f"{root}/top", TOP, batch_id)).write.mode("overwrite").parquet(
+        publish(_ranked(merged, n), f"{root}/top", batch_id)
+        report_line(version(spark, f"{root}/top", TOP, batch_id)).write.mode("overwrite").parquet(
             f"{root}/report/batch_id={batch_id}")
-        _mark_done(spark, root, batch_id)
+        mark_done(spark, root, batch_id)
 
     return started(word_totals(words).writeStream.outputMode("update").foreachBatch(write_batch)
                    .option("checkpointLocation", checkpoint), every)
@@ -207,7 +161,7 @@ def final_top(spark: SparkSession, output_dir: str, what: str = "top") -> DataFr
     """The top list (or report) after the last completed batch."""
     batch_id, root = last_batch(spark, output_dir), output_dir.rstrip("/")
     if what == "top":
-        return _version(spark, f"{root}/top", TOP, batch_id)
+        return version(spark, f"{root}/top", TOP, batch_id)
     if batch_id < 0:
         return spark.createDataFrame([], "report string")
     return spark.read.schema("report string").parquet(f"{root}/report/batch_id={batch_id}")

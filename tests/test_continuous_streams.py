@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
-from quarry.streaming import counts, sources
+from quarry.streaming import counts, sources, trends
 
 
 @pytest.fixture
@@ -90,3 +91,33 @@ def test_sentences_are_drawn_from_the_list(spark, scratch_dir):
     assert set(drawn) == {"a b", "c", "d e f"} and min(drawn.values()) > 60
     with pytest.raises(ValueError):
         sources.sentence_stream(spark, sentences.limit(0))
+
+
+def test_daily_totals_are_corrected_by_late_and_repeated_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(trends, "LINES_PER_ENTRY", 2)
+    folder, out = f"{scratch_dir}/in", f"{scratch_dir}/out"
+    stop = spark.createDataFrame([("the",)], "item string")
+
+    def deliver(name, texts, day, hour=12):
+        rows = [(name, i, text, datetime(2031, 1, day, hour)) for i, text in enumerate(texts)]
+        spark.createDataFrame(rows, sources.STREAM_LINE_SCHEMA).coalesce(1).write.mode("append").parquet(
+            folder)
+
+    def found():
+        trends.run_daily_totals(sources.line_stream(spark, folder, 1), stop, out,
+                                f"{scratch_dir}/progress", fold_every=2)
+        return {(r.day.day, r.word, r["count"], r.change)
+                for r in trends.daily_trends(spark, out, fold_every=2).collect()}
+
+    deliver("a", ["The red Red", "blue", "blue"], 3)
+    deliver("b", ["red"], 4)
+    first = {(3, "red", 2, 2), (3, "blue", 2, 2), (4, "red", 1, -1)}
+    assert found() == first
+    deliver("a", ["The red Red", "blue", "blue"], 5)  # again, later: changes nothing
+    deliver("b", ["red"], 4, hour=23)
+    assert found() == first
+    deliver("a", ["The red Red", "green"], 1)  # one line was older than known, one has a new text
+    assert found() == {(1, "red", 2, 2), (1, "green", 1, 1), (3, "blue", 2, 2), (4, "red", 1, 1)}
+    assert trends.daily_trends(spark, out, fold_every=2).schema.simpleString() == (
+        "struct<day:date,word:string,count:bigint,change:bigint>")
+    assert date(2031, 1, 2) not in {r.day for r in trends.daily_trends(spark, out, 2).collect()}
