@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.core import read_table
 from quarry.operators import graph
 from quarry.operators import links as ops
+from quarry.operators import related
 from quarry.sources import side_files
 from quarry.sources.sinks import write_key_values, write_lines
 
@@ -100,6 +101,11 @@ def link_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.pagerank(ops.all_pages(lists), ops.link_edges(lists))
 
 
+def related_pages(spark: SparkSession, data_dir: str, n: int = TOP_N) -> DataFrame:
+    """The ``n`` pages that are most often linked from the same sources as a page."""
+    return related.related_pages(ops.link_edges(_lists(spark, data_dir)), n)
+
+
 def run_orphan_pages(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Write one orphan page id per line, quarantining malformed link lines beside them."""
     write_lines(orphan_pages(spark, data_dir), f"{output_dir.rstrip('/')}/orphans", "id")
