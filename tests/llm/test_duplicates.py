@@ -81,6 +81,19 @@ def test_unrelated_sets_share_no_sketch_words(percent):
     assert len(np.unique(keys)) == len(keys)
 
 
+def test_documents_with_a_common_half_are_not_compared_as_texts(monkeypatch, spark):
+    compared, tiles = [], parity_join._tiles
+    monkeypatch.setattr(parity_join, "_tiles", lambda families, percent: compared.extend(
+        r.id for r in families.collect()) or tiles(families, percent))
+    common = [f"c{i}" for i in range(200)]
+    texts = [" ".join(common + [f"w{n}x{i}" for i in range(120)]) for n in range(60)]
+    texts.append(texts[7] + " end")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in parity_join.similar_documents(docs, 4, 85).collect()}
+    assert found == {n: n for n in range(60)} | {60: 7}
+    assert sorted(compared) == [7, 60]
+
+
 def test_blocks_link_the_same_documents(monkeypatch, docs):
     expected = sorted(parity_join.similar_documents(docs, 4, 85).collect())
     monkeypatch.setattr(parity_join, "BLOCK_DOCUMENTS", 1)
