@@ -94,6 +94,19 @@ def test_documents_with_a_common_half_are_not_compared_as_texts(monkeypatch, spa
     assert sorted(compared) == [7, 60]
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_parities_never_part_similar_sets(percent):
+    draw = np.random.default_rng(3)
+    for size in (1, 9, 30, 127, 128, 129, 500, 5000):
+        apart = size * (100 - percent) // 100
+        whole = draw.integers(0, 1 << 52, size, np.uint64)
+        sets = [np.unique(whole), np.unique(whole[apart:])]
+        rows = np.concatenate([s | np.uint64(i << 52) for i, s in enumerate(sets)])
+        sizes = np.array([len(s) for s in sets])
+        parities = parity_join._folded(parity_join._parities(rows, sizes))
+        assert parity_join._alike(np.array([4, 5]), sizes, parities, percent) == [(5, 4)]
+
+
 def test_blocks_link_the_same_documents(monkeypatch, docs):
     expected = sorted(parity_join.similar_documents(docs, 4, 85).collect())
     monkeypatch.setattr(parity_join, "BLOCK_DOCUMENTS", 1)
