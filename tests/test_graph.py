@@ -70,6 +70,15 @@ def test_components_match_union_find(spark, seed):
     assert sum(r.size for r in sizes) == len(vertices)
 
 
+def test_components_collect_no_labels_for_a_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(graph, "stored", lambda df, name: plans.append(
+        df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
+    graph.connected_components(*frames(spark, *random_graph(1)))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("seed", [1, 4])
 def test_shortest_paths_match_bfs(spark, seed):
     vertices, edges = random_graph(seed)
