@@ -74,7 +74,8 @@ def test_components_collect_no_labels_for_a_broadcast(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(graph, "stored", lambda df, name: plans.append(
         df._jdf.queryExecution().executedPlan().toString()) or stored(df, name))
-    graph.connected_components(*frames(spark, *random_graph(1)))
+    found = graph.connected_components(*frames(spark, *random_graph(1)))
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
     assert any("SortMergeJoin" in plan for plan in plans)
     assert not any("Broadcast" in plan for plan in plans)
 
