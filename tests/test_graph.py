@@ -168,6 +168,23 @@ def test_pagerank_matches_a_dense_solution(spark, links):
     assert abs(sum(found.values()) - 1) < 1e-9
 
 
+def test_late_pagerank_rounds_deal_with_few_pages(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, name):
+        kept = stored(df, name)
+        if name == "weights":
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "stored", counted)
+    links = [(1, 2), (2, 1)] + [(page, 1) for page in range(3, 1000)]
+    found = {r.id: r["rank"] for r in graph.pagerank(*frames(spark, range(1, 1000), links)).collect()}
+    for page, rank in dense_ranks(range(1, 1000), links).items():
+        assert abs(found[page] - rank) <= 1e-4 * rank
+    assert min(sizes) == 2
+
+
 def test_pagerank_without_pages_or_links(spark):
     v, e = frames(spark, [1, 2], [])
     assert {r["rank"] for r in graph.pagerank(v, e).collect()} == {0.5}
