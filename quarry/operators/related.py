@@ -5,10 +5,15 @@ together.  That would be far too many pairs for a hub, a source with very many t
 that share hubs only, the similarity depends on which hubs link to a page and on how many sources
 it has.  So pages with the same hubs are handled as one kind, and per kind only the few pages
 with the fewest sources can be among the best of any page: no other page of the kind precedes them.
+
+Joining sources with themselves gives many times more rows than there are links, so the number of
+tasks follows the number of pairs.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +21,8 @@ from quarry.core import stored
 
 #: Sources with more distinct targets than this are hubs.
 HUB_TARGETS = 500
+#: Pairs of pages with a common source that one task counts.
+PAIRS_PER_TASK = 1_000_000
 
 
 def _similarity() -> Column:
@@ -66,15 +73,21 @@ def related_pages(edges: DataFrame, n: int = 10, hub_targets: int = HUB_TARGETS)
     through_hubs = (pages.join(best.drop("position", "related_kind"), ["kind", "size"])
                     .where("id != related_id"))
 
-    together = (others.join(others.select("src", F.col("id").alias("related_id")), "src")
-                .where("id != related_id").groupBy("id", "related_id")
-                .agg(F.count(F.lit(1)).alias("few")))
-    through_others = (together.join(pages, "id").join(same, "related_id")
-                      .join(shared_hubs, ["kind", "related_kind"], "left")
+    pairs = others.groupBy("src").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    tasks = max(1, math.ceil(pairs / PAIRS_PER_TASK))
+    described = stored(others.join(pages, "id"), "described-links").repartition(tasks, "src")
+    together = (described.join(described.select(
+        "src", F.col("id").alias("related_id"), F.col("size").alias("related_size"),
+        F.col("kind").alias("related_kind")), "src").where("id != related_id").drop("src")
+        .repartition(tasks, "id", "related_id")
+        .groupBy("id", "related_id", "size", "related_size", "kind", "related_kind")
+        .agg(F.count(F.lit(1)).alias("few")))
+    through_others = (together.join(shared_hubs, ["kind", "related_kind"], "left")
                       .withColumn("common_sources", F.col("few") + F.coalesce("hubs", F.lit(0))))
 
     columns = ["id", "size", "related_id", "related_size"]
-    pairs = (through_others.select(*columns, "common_sources")
+    best_others = _first(through_others, ["id"], [_similarity().desc(), F.col("related_id")], n)
+    pairs = (best_others.select(*columns, "common_sources")
              .unionByName(through_hubs.select(*columns, "common_sources"))
              .groupBy(*columns).agg(F.max("common_sources").alias("common_sources"))
              .withColumn("similarity", _similarity()))

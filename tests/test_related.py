@@ -7,6 +7,7 @@ from fractions import Fraction
 
 import pytest
 
+from quarry.operators import related
 from quarry.operators.related import related_pages
 
 
@@ -38,5 +39,11 @@ def test_related_pages_equal_all_pairs(spark, edges, hub_targets):
     assert set(map(tuple, rows)) == all_pairs(edges, 4)
 
 
+def test_tasks_follow_the_number_of_pairs(spark, edges, monkeypatch):
+    monkeypatch.setattr(related, "PAIRS_PER_TASK", 100)
+    frame = spark.createDataFrame(edges, "src long, dst long")
+    assert set(map(tuple, related_pages(frame, 4, 20).collect())) == all_pairs(edges, 4)
+
+
 def test_no_links(spark):
     assert related_pages(spark.createDataFrame([], "src long, dst long")).isEmpty()
