@@ -4,7 +4,9 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import (content_sort, lattice, line_runs, parity_join, suffix_arrays)
 
@@ -70,6 +72,37 @@ def test_similar_documents(docs, texts):
     assert [found[10 + i].component_id - 10 for i in range(len(texts))] == component
 
 
+@pytest.mark.parametrize("block_bytes", [1, 100, 250_000])
+def test_shingles_of_odd_words(monkeypatch, block_bytes):
+    monkeypatch.setattr(parity_join, "TEXT_BYTES", block_bytes)
+    draw = random.Random(2)
+    texts = ["".join(draw.choices("abAB \t\n\0é猫\x1f\x85", k=draw.choice([0, 1, 5, 9, 17, 60])))
+             for _ in range(1000)] + ["a" * 700, "A" * 701, None, "a b c", "a  B\nc"]
+    by_set, by_hashes = {}, {}
+    wanted = _sets(texts, 4)
+    for first, end, data, edges in parity_join._blocks(pa.array(texts)):
+        found = parity_join.shingle_sets(data, edges, 4)
+        row = (found >> np.uint64(parity_join.HASH_BITS)).astype(int)
+        for i in range(first, end):
+            hashes = frozenset((found[row == i - first] << np.uint64(12)).tolist())
+            assert len(hashes) == len(wanted[i])
+            assert by_set.setdefault(frozenset(wanted[i]), hashes) == hashes
+            assert by_hashes.setdefault(hashes, wanted[i]) == wanted[i]
+
+
+def test_texts_are_cut_into_shingles_once(spark):
+    cut = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        cut.add(1)
+        return text
+
+    rows = spark.createDataFrame([(i, made_up(i, 50)) for i in range(20)], "doc_id long, text string")
+    docs = rows.withColumn("text", F.udf(counted)("text"))
+    assert parity_join.similar_documents(docs, 4, 85).count() == 20
+    assert cut.value == 20
+
+
 @pytest.mark.parametrize("percent", [80, 85])
 def test_unrelated_sets_share_no_sketch_words(percent):
     r = np.random.default_rng(4)
@@ -107,6 +140,15 @@ def test_parities_never_part_similar_sets(percent):
         assert parity_join._alike(np.array([4, 5]), sizes, parities, percent) == [(5, 4)]
 
 
+def test_connected_ids_point_to_the_smallest():
+    order = np.random.default_rng(5).permutation(3000).tolist()
+    chains = [*zip(order[:2000], order[1:2000]), *zip(order[2000:], order[2001:])]
+    found = parity_join._stars(chains).to_pylist()
+    assert {(r["src"], r["dst"]) for r in found} == {
+        (i, min(part)) for part in (order[:2000], order[2000:]) for i in part if i != min(part)}
+    assert parity_join._stars([]).num_rows == 0
+
+
 def test_blocks_link_the_same_documents(monkeypatch, docs):
     expected = sorted(parity_join.similar_documents(docs, 4, 85).collect())
     monkeypatch.setattr(parity_join, "BLOCK_DOCUMENTS", 1)
