@@ -204,6 +204,16 @@ def test_repeated_lines_keep_their_first_copy(spark):
     assert kept == {1: rows[0][1], 2: "second\nother end", 4: None, 5: "", 6: "short\nalone here"}
 
 
+@pytest.mark.parametrize("lines", [4, 40])
+def test_the_plan_of_repeated_runs_does_not_grow_with_them(spark, lines):
+    text = "\n".join(f"line {i} of a passage" for i in range(lines))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string")
+    runs = line_runs.repeated_runs(docs)
+    assert {tuple(r) for r in runs.collect()} == {(2, 0, lines - 1)}
+    plan = runs._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation") == plan.count("Window") == 1
+
+
 def _check_similar_vectors(spark):
     r = np.random.default_rng(3)
     base = r.normal(size=(60, 64))
