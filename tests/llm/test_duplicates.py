@@ -214,6 +214,44 @@ def test_the_plan_of_repeated_runs_does_not_grow_with_them(spark, lines):
     assert plan.count("Relation") == plan.count("Window") == 1
 
 
+def test_long_repeated_runs_take_few_jobs(spark):
+    text = "\n".join(f"line {i} of a passage" for i in range(300))
+    docs = spark.createDataFrame([(1, text), (2, "other start\n" + text)], "doc_id bigint, text string")
+    spark.sparkContext.setJobGroup("long-runs", "repeated runs of 300 lines")
+    try:
+        runs = line_runs.repeated_runs(docs)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("long-runs")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {tuple(r) for r in runs.collect()} == {(2, 1, 300)}
+    assert len(jobs) < 50
+
+
+def test_repeated_runs_of_every_length(spark):
+    r = random.Random(5)
+    texts = ["\n".join(r.choice("abc") for _ in range(r.randint(0, 40))) for _ in range(30)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    lines = [[line.strip() for line in t.split("\n")] for t in texts]
+    expected, length, more = set(), 1, True
+    while more:
+        first, islands, more = {}, {}, False
+        for i, doc in enumerate(lines):
+            for at in range(len(doc) - length + 1):
+                source, start = first.setdefault(tuple(doc[at:at + length]), (i, at))
+                if (source, start) != (i, at):
+                    islands.setdefault((i, source, at - start), []).append(at)
+                    more = True
+        for (i, _, _), places in islands.items():
+            begin = places[0]
+            for at, following in zip(places, [*places[1:], None]):
+                if following != at + 1:
+                    if sum(map(bool, lines[i][begin:at + length])) >= 3:
+                        expected.add((i, begin, at + length - 1))
+                    begin = following
+        length *= 2
+    assert {tuple(x) for x in line_runs.repeated_runs(docs, 3).collect()} == expected
+
+
 def _check_similar_vectors(spark):
     r = np.random.default_rng(3)
     base = r.normal(size=(60, 64))
