@@ -194,6 +194,27 @@ def test_a_phrase_of_many_documents_does_not_fill_a_shard(monkeypatch, spark):
     _check_repeated_strings(spark.createDataFrame(rows, DOCS), texts)
 
 
+def test_anchors_are_dealt_evenly_over_tasks():
+    data = np.frombuffer(made_up(8, 9000).encode(), np.uint8)
+    row, place, anchor, around = suffix_arrays.find_anchors(data, np.array([0, len(data)]))
+    dealt = suffix_arrays._deal([row, place, place, anchor, around], anchor, 8)
+    sizes = [len(a) for a in dealt["anchors"].to_pylist()]
+    assert len(sizes) == 8 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_stretches_are_cut_out_in_parts(monkeypatch):
+    monkeypatch.setattr(suffix_arrays, "STRETCHES", 2)
+    stretch = pa.struct([("first", pa.int32()), ("end", pa.int32()), ("anchor", pa.int64())])
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array([4, 5, 6]), pa.array([b"left out", b"abcdef", b"123456789"]),
+         pa.array([[(0, 8, 1)], [(1, 3, 9), (0, 6, 8)], [(0, 9, 1), (4, 4, 2)]],
+                  pa.list_(stretch))], ["id", "text", "wanted"])
+    parts = [[tuple(r.values()) for r in p.to_pylist()]
+             for p in suffix_arrays.cut_out(batch.slice(1))]
+    assert parts == [[(5, 1, 9, b"bc"), (5, 0, 8, b"abcdef")],
+                     [(6, 0, 1, b"123456789"), (6, 4, 2, b"")]]
+
+
 def test_repeated_lines_keep_their_first_copy(spark):
     shared = "a passage of ten words that two documents have alike\nshort\nand its last line"
     rows = [(1, f"first\n{shared}\nown end"), (2, f"second\n{shared}\nother end"), (3, shared),
