op1_similar_embeddings: compare each set of close vectors once, many sets per call

Symptom: op1_similar_embeddings took 5743 CPU seconds a GB over 51,282 vectors, 4104 of them in Python.
Evidence: Three quarters of the task time went into 107,000 separate Python calls, one per bucket, though most buckets hold two or three vectors and only 31,000 of them hold different sets; reading the vectors as Python lists took most of each call.
Fix: Of buckets with the same vectors only one is compared, one call compares many small buckets, and vectors go to numpy without Python lists. The size of a bucket comes from one window instead of a count that is joined back.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 444 -> 248 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.23 GB, longest task 19 -> 5 s, peak JVM execution memory of a task 202 -> 106 MB; at 6 GB of input CPU 2680 -> 716 s, shuffle 6.61 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.42 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 0.6 GB of input CPU 422 -> 356 s, shuffle 0.73 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.22 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 168 -> 105 MB.

@@ -4,7 +4,8 @@ A random projection sends a vector to a few groups of eight numbers, and each gr
 to the nearest point of the E8 lattice.  Vectors that are close fall on the same points often,
 so the points name a bucket.  Every vector also enters the buckets of the neighbouring points
 it is next closest to, and several tables with projections of their own make up for the
-boundaries that remain.  Vectors that share a bucket are compared by exact cosine.
+boundaries that remain.  Vectors that share a bucket are compared by exact cosine.  Close vectors
+share many buckets, so of the buckets that hold the same vectors only one is compared.
 
 Large buckets are divided into blocks, and every two blocks are compared, so a dense topic loses
 no links.  Within each connected group all vectors then meet in the same way, so that links are
@@ -14,11 +15,13 @@ as its weight.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.core import stored
@@ -28,6 +31,8 @@ TABLES = 16
 GROUPS = 3  # groups of eight numbers per table
 SCALE = 4.0  # lattice cells per unit of length, roughly
 BLOCK = 1500
+#: Vectors that one call compares, on average; most buckets hold only two or three.
+VECTORS_PER_CALL = 500
 SEED = 20
 
 
@@ -70,13 +75,14 @@ def buckets(vectors: np.ndarray) -> np.ndarray:
 
 
 def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    x = np.array(vectors.to_pylist(), np.float64)
+    length = len(vectors[0])
+    flat = pc.list_flatten(vectors.cast(pa.list_(pa.float64(), length)))
+    x = flat.to_numpy().reshape(-1, length)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _star_links(table: pa.Table, least: float) -> pa.Table:
+def _star_links(ids: np.ndarray, x: np.ndarray, least: float) -> list[tuple[int, int]]:
     """Links that connect the same vectors of a bucket as all of its links do."""
-    ids, x = table["id"].to_numpy(), _matrix(table["vector"])
     linked = x @ x.T >= least
     fresh, found = np.ones(len(ids), bool), []
     for seed in range(len(ids)):
@@ -88,6 +94,17 @@ def _star_links(table: pa.Table, least: float) -> pa.Table:
             fresh[near] = False
             reached.extend(near)
             found.extend((ids[b], ids[a]) for b in near)
+    return found
+
+
+def _bucket_links(table: pa.Table, least: float) -> pa.Table:
+    """The star links of every bucket (or two parts of one) in ``table``."""
+    keys = ["bucket", "low", "high"]
+    table = table.sort_by([(key, "ascending") for key in keys])
+    ids, x = table["id"].to_numpy(), _matrix(table["vector"])
+    changes = np.any([np.diff(table[key].to_numpy()) != 0 for key in keys], axis=0)
+    edges = [0, *(np.flatnonzero(changes) + 1), len(ids)]
+    found = [link for a, b in zip(edges, edges[1:]) for link in _star_links(ids[a:b], x[a:b], least)]
     return pa.table({"src": pa.array([a for a, _ in found], pa.int64()),
                      "dst": pa.array([b for _, b in found], pa.int64())})
 
@@ -137,16 +154,27 @@ def similar_vectors(embeddings: DataFrame, least: float = 0.95, id_col: str = "v
     single = usable.join(equal.where("id != first"), "id", "left_anti")
 
     placed = stored(single.mapInArrow(place, "id bigint, bucket bigint"), "buckets")
-    shared = (placed.groupBy("bucket").count().where("count > 1")
-              .select("bucket", F.ceil(F.col("count") / BLOCK).alias("parts")))
+    size = F.count("*").over(Window.partitionBy("bucket"))
+    shared = stored(placed.withColumn("size", size).where("size > 1")
+                    .withColumn("parts", F.ceil(F.col("size") / BLOCK)), "shared-buckets")
+    # Sums tell sets of vectors apart also where an id is repeated.
+    code = F.xxhash64("id")
+    different = (shared.groupBy("bucket", "size")
+                 .agg(F.min("id").alias("first"), F.sum(F.shiftrightunsigned(code, 32)).alias("high"),
+                      F.sum(code.bitwiseAND(0xFFFFFFFF)).alias("low"))
+                 .groupBy("size", "first", "high", "low").agg(F.min("bucket").alias("bucket")))
+    rows = shared.agg(F.sum(F.greatest(F.col("parts") - 1, F.lit(1)))).first()[0] or 0
+    calls = math.ceil(rows / VECTORS_PER_CALL) or 1
     # A bucket of one part meets itself; the parts of others meet in pairs.
-    members = (placed.join(shared, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    members = (shared.join(different, "bucket", "left_semi").join(usable, "id")
+               .withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
                .where("parts = 1 OR part != other")
                .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}))
-    links = stored(members.join(usable, "id").select("bucket", "low", "high", "id", "vector")
-                   .groupBy("bucket", "low", "high")
-                   .applyInArrow(lambda t: _star_links(t, least), "src bigint, dst bigint")
+    call = F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(calls))
+    links = stored(members.select("bucket", "low", "high", "id", "vector")
+                   .groupBy(call.alias("call"))
+                   .applyInArrow(lambda t: _bucket_links(t, least), "src bigint, dst bigint")
                    .distinct(), "vector-links")
     groups = stored(connected_components(links.select(F.col("src").alias("id")), links), "groups")
 

@@ -298,6 +298,26 @@ def test_large_buckets_lose_no_links(monkeypatch, spark):
     _check_similar_vectors(spark)
 
 
+def test_buckets_of_the_same_vectors_are_compared_once(monkeypatch, spark):
+    bucket_links = lattice._bucket_links
+
+    def once(table, least):
+        assert len(set(table["id"].to_pylist())) == table.num_rows
+        return bucket_links(table, least)
+
+    monkeypatch.setattr(lattice, "_bucket_links", once)
+    monkeypatch.setattr(lattice, "buckets",
+                        lambda vectors: np.arange(5)[:, None] + np.zeros(len(vectors), np.int64))
+    _check_similar_vectors(spark)
+
+
+def test_rows_of_vectors_that_come_twice(spark):
+    near = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [0.0, 1.0]), (4, [0.1, 1.0]), (5, [-1.0, 0.0])]
+    df = spark.createDataFrame(near * 2, "vec_id bigint, embedding array<double>")
+    found = {(r.vec_id, r.component_id) for r in lattice.similar_vectors(df).collect()}
+    assert found == {(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)}
+
+
 def test_equal_vectors_are_compared_once(monkeypatch, spark):
     link_counts = lattice._link_counts
 
