@@ -174,6 +174,23 @@ def test_repeated_strings(docs, texts):
     _check_repeated_strings(docs, texts)
 
 
+def test_counted_strings_are_joined_without_sorting_them(spark):
+    shared, size = made_up(11, 200)[:700], suffix_arrays.LENGTH
+    texts = {1: made_up(12, 20) + shared, 2: shared[:450] + made_up(13, 40) + shared[450:], 3: shared[:199]}
+    rows = [(i, at, 5, text[at:at + 330].encode()) for i, text in texts.items()
+            for at in range(0, len(text), 60)]
+    pieces = spark.createDataFrame(rows * 2, "id bigint, first int, anchor bigint, piece binary")
+    found = suffix_arrays._counted(pieces)
+    covered = {(r.id, at) for r in found.collect() for at in range(r.first, r.end)}
+    starts = {}
+    for i, first, _, piece in rows:
+        for at in range(len(piece) - size + 1):
+            starts.setdefault(piece[at:at + size], set()).add((i, first + at))
+    assert covered == {(i, at + k) for where in starts.values() if len(where) > 1
+                       for i, at in where for k in range(size)}
+    assert covered and "Window" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_strings_around_crowded_anchors(monkeypatch, docs, texts):
     monkeypatch.setattr(suffix_arrays, "SHARD_BYTES", 1)
     _check_repeated_strings(docs, texts)
